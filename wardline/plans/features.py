@@ -18,9 +18,10 @@ from fractions import Fraction
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline.functions.clinical import null_nan, parse_decimal, truncate_to_int
 from wardline.operators.prefix import running_aggregate
 from wardline.schema import CATEGORICAL_FEATURES, KEY, LABEL, NUMERIC_FEATURES
 
@@ -293,3 +294,39 @@ def long_form(encoded: DataFrame, spec: FeatureSpec, key: str = KEY, with_positi
     out = encoded.select(key, F.explode(F.array(*items)).alias("f"))
     cols = [key] + (["f.position"] if with_position else []) + ["f.feature", "f.value"]
     return out.select(*[F.col(c).alias(c.split(".")[-1]) for c in cols])
+
+
+# ---- label hygiene and importance tables -----------------------------------
+
+def valid_labels(df: DataFrame, label: str, out: str = "label") -> DataFrame:
+    """Keep rows whose text label reads as a finite decimal; add it truncated to an int.
+
+    '1', '1.0', ' 7.2 ' and '-3.9' are kept (as 1, 1, 7, -3); null, empty,
+    'NaN', '7,2' or '<5' rows are dropped.
+    """
+    parsed = df.withColumn(out, truncate_to_int(parse_decimal(label)))
+    return parsed.where(F.col(out).isNotNull())
+
+
+def top_features(
+    importance: DataFrame, k: int = 20, feature: str | None = None, value: str | None = None
+) -> DataFrame:
+    """The ``k`` most important features (ties by name), with rank 1 the largest.
+
+    The feature and value columns are found by name when not given; values
+    are coerced to numbers and missing ones dropped. Spark plans the limit as
+    a distributed top-k (each task keeps ``k`` rows).
+    """
+    cols = importance.columns
+    feature = feature or next((c for c in cols if c.lower() in ("feature", "features", "name", "variable")), cols[0])
+    value = value or next(
+        (c for c in cols if c != feature and any(w in c.lower() for w in ("importance", "shap", "gain", "value"))),
+        [c for c in cols if c != feature][0],
+    )
+    clean = importance.select(
+        F.col(feature).cast("string").alias("feature"), null_nan(F.col(value).cast("double")).alias("importance")
+    ).dropna()
+    top = clean.orderBy(F.col("importance").desc(), F.col("feature").asc()).limit(k)
+    # At most k rows remain, so ranking them in one partition is cheap.
+    rank = Window.orderBy(F.col("importance").desc(), F.col("feature").asc())
+    return top.select("feature", "importance", F.row_number().over(rank).cast("int").alias("rank"))
