@@ -70,11 +70,29 @@ def load_holdout(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    """Save a fitted preprocessing-plus-model pipeline, replacing ``path``."""
+SPEC_FOLDER = "feature_spec"
+
+
+def save_model(model: PipelineModel, path: str, spec=None) -> None:
+    """Save a fitted preprocessing-plus-model pipeline, replacing ``path``.
+
+    ``spec`` (a :class:`wardline.plans.features.FeatureSpec`) is stored beside
+    the stages so the encoded feature names travel with the model.
+    """
     model.write().overwrite().save(path)
+    if spec is not None:
+        spark = SparkSession.getActiveSession()
+        doc = spark.createDataFrame([(spec.to_json(),)], "value string")
+        doc.coalesce(1).write.mode("overwrite").text(f"{path}/{SPEC_FOLDER}")
 
 
 def load_model(path: str) -> PipelineModel:
     """Load a pipeline saved by :func:`save_model`."""
     return PipelineModel.load(path)
+
+
+def load_spec(spark: SparkSession, path: str):
+    """The feature spec saved with a model by :func:`save_model`."""
+    from wardline.plans.features import FeatureSpec
+
+    return FeatureSpec.from_json(spark.read.text(f"{path}/{SPEC_FOLDER}").first()[0])
