@@ -22,12 +22,14 @@ from wardline.operators.cohort import (
     join_demographics,
 )
 from wardline.operators.timeline import admission_timeline
-from wardline.plans import summaries
+from wardline.operators.search import search_rows
+from wardline.plans import explorer, summaries, validate
 from wardline.plans.dataset import READMISSION_DATASET_SQL, build_readmission_dataset, load_dataset
 from wardline.plans.features import fill_unknown, select_features
-from wardline.schema import RAW_COLUMNS
-from wardline.session import use_utc
-from wardline.sources.raw import read_raw, read_raw_tables
+from wardline.schema import DATASET_COLUMNS, DATASET_DDL, RAW_COLUMNS
+from wardline.session import run_dir, use_utc
+from wardline.sources import files
+from wardline.sources.raw import load_table, read_raw, read_raw_tables
 
 
 def _encounters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,6 +370,99 @@ SELECT PATIENT, ENCOUNTER, DATE, CODE, VALUE,
 FROM observations WHERE TYPE = 'numeric'
 """
 
+
+
+# ---- explorer, exports and validation -------------------------------------
+
+EXPLORER_SEARCH_TABLE = "encounters"
+EXPLORER_SEARCH_PATTERN = "Emergency|ward"
+ROW_SEARCH_TABLE = "conditions"
+ROW_SEARCH_PATTERN = "RENAL.*(failure|lesion)"
+
+
+def run_data_explorer_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explorer page: up to 500 encounters matching 'Emergency|ward', also offered as CSV."""
+    use_utc(spark)
+    table = load_table(spark, data_dir, EXPLORER_SEARCH_TABLE)
+    return explorer.search_preview(
+        table, EXPLORER_SEARCH_PATTERN, csv_path=run_dir(spark, "explorer-preview")
+    )
+
+
+def run_row_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every condition row matching 'RENAL.*(failure|lesion)' in any column."""
+    use_utc(spark)
+    return search_rows(load_table(spark, data_dir, ROW_SEARCH_TABLE), ROW_SEARCH_PATTERN)
+
+
+ROW_TEXT_SEARCH_SQL = """
+SELECT * FROM conditions
+WHERE regexp_matches(strftime(START, '%Y-%m-%d'), 'RENAL.*(failure|lesion)', 'i')
+   OR regexp_matches(strftime(STOP, '%Y-%m-%d'), 'RENAL.*(failure|lesion)', 'i')
+   OR regexp_matches(PATIENT, 'RENAL.*(failure|lesion)', 'i')
+   OR regexp_matches(ENCOUNTER, 'RENAL.*(failure|lesion)', 'i')
+   OR regexp_matches(CAST(CODE AS VARCHAR), 'RENAL.*(failure|lesion)', 'i')
+   OR regexp_matches(DESCRIPTION, 'RENAL.*(failure|lesion)', 'i')
+"""
+
+
+def run_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and columns of each raw table the explorer offers."""
+    return explorer.table_profile(spark, data_dir)
+
+
+TABLE_PROFILE_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows, "
+    f"CAST((SELECT count(*) FROM (DESCRIBE {t})) AS BIGINT) AS columns FROM {t}"
+    for t in ("patients", "encounters", "conditions", "observations", "medications", "procedures", "claims")
+)
+
+
+def run_preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First 500 dataset rows in admission order, numbered, also offered as CSV."""
+    return explorer.preview_rows(load_dataset(spark, data_dir), csv_path=run_dir(spark, "dataset-preview"))
+
+
+_DATASET_COLUMN_LIST = ", ".join(name for name, _ in DATASET_COLUMNS)
+
+PREVIEW_ROWS_SQL = with_dataset(f"""
+SELECT CAST(row_number() OVER (ORDER BY admit_time NULLS LAST, encounter_id) AS INTEGER) AS row_number,
+       {_DATASET_COLUMN_LIST}
+FROM ds ORDER BY admit_time NULLS LAST, encounter_id LIMIT 500
+""")
+
+
+def run_dataset_ordered_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dataset numbered in admission order and written as CSV in that order."""
+    return explorer.ordered_export(load_dataset(spark, data_dir), run_dir(spark, "dataset-ordered-csv"))
+
+
+DATASET_ORDERED_EXPORT_SQL = with_dataset(f"""
+SELECT CAST(row_number() OVER (ORDER BY admit_time NULLS LAST, encounter_id) AS BIGINT) AS row_number,
+       {_DATASET_COLUMN_LIST}
+FROM ds
+""")
+
+
+def run_dataset_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the dataset as CSV (header, overwrite) and read it back with the declared schema."""
+    path = run_dir(spark, "dataset-csv")
+    files.write_csv(load_dataset(spark, data_dir), path)
+    return files.read_csv(spark, path, DATASET_DDL)
+
+
+def run_raw_tables_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations per (table, rule); encounter violations are quarantined with the rule name."""
+    use_utc(spark)
+    tables = validate.load_for_validation(spark, data_dir)
+    quarantine = validate.quarantine_encounters(tables["encounters"], tables["patients"])
+    quarantine.write.mode("overwrite").parquet(run_dir(spark, "encounter-quarantine"))
+    return validate.validate_tables(tables)
+
+
+RAW_TABLES_VALIDATE_SQL = validate.RAW_TABLES_VALIDATE_SQL
+
+
 __all__ = [name for name in dir() if name.startswith("run_") or name.endswith("_SQL")] + [
     "RAW_COLUMNS",
     "read_raw_tables",
