@@ -22,6 +22,7 @@ from wardline.operators.cohort import (
     join_demographics,
 )
 from wardline.operators.timeline import admission_timeline
+from wardline.operators.episodes import care_episodes, readmission_chains
 from wardline.operators.search import search_rows
 from wardline.plans import explorer, summaries, validate
 from wardline.plans.dataset import READMISSION_DATASET_SQL, build_readmission_dataset, load_dataset
@@ -463,6 +464,45 @@ def run_raw_tables_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 RAW_TABLES_VALIDATE_SQL = validate.RAW_TABLES_VALIDATE_SQL
 
 
+
+
+# ---- episodes and chains ---------------------------------------------------
+
+def run_care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continuous care episodes: each patient's overlapping or touching encounters merged."""
+    enc = _encounters(spark, data_dir)
+    return care_episodes(enc, is_admission("ENCOUNTERCLASS"))
+
+
+CARE_EPISODES_SQL = """
+WITH e AS (
+    SELECT Id, PATIENT, START, greatest(START, coalesce(STOP, START)) AS fin,
+           coalesce(ENCOUNTERCLASS IN ('inpatient', 'emergency'), FALSE) AS adm
+    FROM encounters WHERE START IS NOT NULL
+),
+f AS (
+    SELECT *, max(fin) OVER (PARTITION BY PATIENT ORDER BY START, Id
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_fin
+    FROM e
+),
+g AS (
+    SELECT *, sum(CASE WHEN prev_fin IS NULL OR START > prev_fin THEN 1 ELSE 0 END)
+              OVER (PARTITION BY PATIENT ORDER BY START, Id ROWS UNBOUNDED PRECEDING) AS ep
+    FROM f
+)
+SELECT PATIENT AS patient_id, min(START) AS episode_start, max(fin) AS episode_end,
+       CAST(count(*) AS BIGINT) AS encounters, CAST(count(*) FILTER (WHERE adm) AS BIGINT) AS admissions
+FROM g GROUP BY PATIENT, ep
+"""
+
+
+def run_readmission_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admissions grouped into chains of successive 30-day readmissions."""
+    enc = _encounters(spark, data_dir)
+    cohort = enc.where(is_admission("ENCOUNTERCLASS")).select("Id", "PATIENT", "START", "STOP")
+    return readmission_chains(cohort)
+
+
 __all__ = [name for name in dir() if name.startswith("run_") or name.endswith("_SQL")] + [
     "RAW_COLUMNS",
     "read_raw_tables",
