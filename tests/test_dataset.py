@@ -103,3 +103,12 @@ def test_dataset_schema(spark):
     assert dict(df.dtypes)["age_at_admit"] == "bigint"
     assert dict(df.dtypes)["readmitted_30d"] == "int"
     assert df.where(F.col("encounter_id").isNull()).count() == 0
+
+
+def test_cohort_filter_and_columns_reach_the_scan(spark):
+    df = jobs.run_admission_cohort(spark, data_dir("sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [In(ENCOUNTERCLASS" in plan or "PushedFilters: [IsNotNull(ENCOUNTERCLASS), In(ENCOUNTERCLASS" in plan
+    scan_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
+    for unused in ("DESCRIPTION", "BASE_ENCOUNTER_COST", "REASONCODE", "PAYER,", "CODE:"):
+        assert unused not in scan_schema
