@@ -464,6 +464,31 @@ def run_raw_tables_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 RAW_TABLES_VALIDATE_SQL = validate.RAW_TABLES_VALIDATE_SQL
 
 
+def run_encounter_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounter rows that break a rule the dataset build relies on, one row per (row, rule)."""
+    use_utc(spark)
+    tables = validate.load_for_validation(spark, data_dir)
+    bad = validate.quarantine_encounters(tables["encounters"], tables["patients"])
+    return bad.select("Id", "PATIENT", "START", "STOP", "ENCOUNTERCLASS", "rule")
+
+
+ENCOUNTER_QUARANTINE_SQL = """
+WITH e AS (
+    SELECT *, count(*) OVER (PARTITION BY Id) AS copies,
+           PATIENT IN (SELECT Id FROM patients WHERE Id IS NOT NULL) AS known
+    FROM encounters
+)
+SELECT Id, PATIENT, START, STOP, ENCOUNTERCLASS, 'start_null' AS rule FROM e WHERE START IS NULL
+UNION ALL SELECT Id, PATIENT, START, STOP, ENCOUNTERCLASS, 'stop_null' FROM e WHERE STOP IS NULL
+UNION ALL SELECT Id, PATIENT, START, STOP, ENCOUNTERCLASS, 'stop_before_start' FROM e WHERE STOP < START
+UNION ALL SELECT Id, PATIENT, START, STOP, ENCOUNTERCLASS, 'class_not_canonical' FROM e
+    WHERE ENCOUNTERCLASS IS NULL
+       OR ENCOUNTERCLASS NOT IN ('ambulatory', 'wellness', 'outpatient', 'urgentcare', 'emergency', 'inpatient')
+UNION ALL SELECT Id, PATIENT, START, STOP, ENCOUNTERCLASS, 'patient_unknown' FROM e WHERE NOT coalesce(known, FALSE)
+UNION ALL SELECT Id, PATIENT, START, STOP, ENCOUNTERCLASS, 'id_repeated' FROM e WHERE copies > 1
+"""
+
+
 
 
 # ---- episodes and chains ---------------------------------------------------
