@@ -23,19 +23,18 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set, as in a local test session, a fresh local folder
-    is created and registered so that ``checkpoint()`` works.
+    Read from ``spark.checkpoint.dir`` or else from the context's checkpoint folder.
+    A session on a local master may have neither; it gets a fresh local folder. On a
+    cluster a missing folder is an error, because executors share no local disk.
     """
-    path = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_DIR_KEY, None) or context.getCheckpointDir()
     if not path:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder that the driver and all executors share")
         path = tempfile.mkdtemp(prefix="wardline-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, path)
-    current = spark.sparkContext.getCheckpointDir()
-    if not current:
-        spark.sparkContext.setCheckpointDir(path)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(path)
     return path.rstrip("/")
 
 
