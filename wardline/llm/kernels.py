@@ -90,7 +90,7 @@ def slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]
 def words(data: np.ndarray, offset: np.ndarray, separators: np.ndarray) -> Words:
     """Find and hash the words of a slice; ASCII capitals count as small letters."""
     n = len(data)
-    inside = ~separators[data]
+    inside = ~separators[LOWER[data]]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     ends = inside.copy()
