@@ -48,11 +48,19 @@ _SAID = re.compile(
     r"(?i)(?<![\w.@])([a-z0-9_%+-]+(?:(?:\x20dot\x20|\.)[a-z0-9_%+-]+)*)(?:\x20at\x20|@)"
     r"([a-z0-9-]+(?:(?:\x20dot\x20|\.)[a-z0-9-]+)*\x20dot\x20[a-z]{2,})\b"
 )
-#: A text without any of these holds no disguise, so it isn't rewritten.
-_HINT = re.compile(
-    "(?i)[­​-‍⁠﻿！-～" + "".join(LOOKALIKES) + r"]|[\[({<]\x20*(?:at|@|dot|punkt|point|punto|\.)\x20*[\])}>]"
-    rf"|\x20dot\x20|\b(?:{_WORD})\b[\x20,-]{{1,2}}(?:{_WORD}|[0-9])\b"
-)
+_ODD_CHARACTER = re.compile("[­​-‍⁠﻿！-～" + "".join(LOOKALIKES) + "]")
+_BRACKETED = re.compile(r"(?i)[\[({<]\x20*(?:at|@|dot|punkt|point|punto|\.)\x20*[\])}>]")
+
+
+def may_be_disguised(text: str) -> bool:
+    """Quick test that is true for every text in which the rewriting changes anything of use."""
+    lower = text.lower()
+    return (
+        (not text.isascii() and _ODD_CHARACTER.search(text) is not None)
+        or " dot " in lower
+        or _BRACKETED.search(text) is not None
+        or (not _DIGIT.keys().isdisjoint(re.split(r"[\s,-]+", lower)) and _SPELLED.search(text) is not None)
+    )
 
 
 def _luhn(digits: str) -> bool:
@@ -114,7 +122,7 @@ def _digits(m: re.Match) -> str:
 
 def find_disguised(text: str) -> list[tuple[int, int, int]]:
     """(start, kind, end) in the source text of identifiers that only show after rewriting."""
-    if not _HINT.search(text):
+    if not may_be_disguised(text):
         return []
     r = Rewriting(text.translate(_LOOKALIKE))
     r.replace(_INVISIBLE, lambda m: "")
