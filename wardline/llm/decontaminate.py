@@ -16,12 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm.kernels import PUNCTUATION, U, Words, lists, slices, words
+from wardline.llm.bitmap import bitmap, passes
+from wardline.llm.kernels import PUNCTUATION, Words, lists, slices, words
 from wardline.llm.scratch import Scratch
 
 SHINGLE = 5
-#: Size of the bitmap over looked-up shingles: 2 MB, however large the benchmark is.
-BITMAP_BITS = 1 << 24
 
 
 def _strings(w: Words, at: np.ndarray) -> list[str]:
@@ -71,19 +70,6 @@ def _index(items: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _bitmap(index: DataFrame) -> np.ndarray:
-    bit = F.pmod("key", F.lit(BITMAP_BITS)) + 1
-    parts = (
-        index.groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-        .collect()
-    )
-    bits = np.zeros(BITMAP_BITS // 8, dtype=np.uint8)
-    for bucket, part in parts:
-        bits[(bucket - 1) * len(part) : bucket * len(part)] = np.frombuffer(part, dtype=np.uint8)
-    return bits
-
-
 def _probes(docs: DataFrame, bits: np.ndarray, shingles: list[int], length: int) -> DataFrame:
     """(doc_id, n_words, probes): the shingles of each document that the bitmap lets through."""
     kind = "array<struct<key: long, place: long, before: long, words: array<string>>>"
@@ -95,8 +81,7 @@ def _probes(docs: DataFrame, bits: np.ndarray, shingles: list[int], length: int)
                 found = []
                 for size in shingles:
                     at, value = w.shingles(size)
-                    bit = (value[at] & U(BITMAP_BITS - 1)).astype(np.int64)
-                    hit = (bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
+                    hit = passes(bits, value[at])
                     found += zip(at[hit].tolist(), value[at[hit]].view(np.int64).tolist())
                 found.sort()
                 probes = []
@@ -133,7 +118,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, length: int = 10) -> DataF
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     index = scratch.table(_index(items, length))
     sizes = sorted(r.shingle for r in index.select("shingle").distinct().collect())
-    probes = scratch.table(_probes(docs, _bitmap(index), sizes, length))
+    probes = scratch.table(_probes(docs, bitmap(index, F.col("key")), sizes, length))
 
     probe = probes.select("doc_id", F.explode("probes").alias("p")).select("doc_id", "p.*")
     window = index.select("item_id", "key", F.col("place").alias("inner"), F.col("words").alias("window"))

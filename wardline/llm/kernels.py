@@ -15,6 +15,10 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 2_000_000
+#: Bits of a shingle's hash in sets. The others of 64 number the rows of a slice, so that
+#: one fast sort orders the sets of all its rows.
+HASH_BITS = 52
+SLICE_ROWS = 1 << (64 - HASH_BITS)
 U = np.uint64
 _RADIX = U(0x9E3779B97F4A7C15)
 _RADIX_INVERSE = U(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -82,7 +86,7 @@ def slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]
     i = 0
     while i < n:
         j = int(np.searchsorted(offsets, offsets[i] + SLICE_BYTES, side="right")) - 1
-        j = min(n, max(i + 1, j))
+        j = min(n, i + SLICE_ROWS, max(i + 1, j))
         yield i, j, data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]
         i = j
 
@@ -108,7 +112,7 @@ def words(data: np.ndarray, offset: np.ndarray, separators: np.ndarray) -> Words
 
 
 def shingle_sets(w: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (row, shingle hash), sorted by both. Fewer than ``size`` words are one shingle."""
+    """Distinct (row, short shingle hash), sorted by both. Fewer than ``size`` words are one shingle."""
     at, hashes = w.shingles(size)
     row, value = w.row[at], hashes[at]
     count = np.diff(w.first)
@@ -121,11 +125,13 @@ def shingle_sets(w: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
                 total = U((int(total) * 0xD6E8FEB86659FD93 + int(h)) & 0xFFFFFFFFFFFFFFFF)
             whole[k] = total
         row, value = np.concatenate([row, short]), np.concatenate([value, mix(whole)])
-    order = np.lexsort((value, row))
-    row, value = row[order], value[order]
-    new = np.ones(len(row), dtype=bool)
-    new[1:] = (row[1:] != row[:-1]) | (value[1:] != value[:-1])
-    return row[new], value[new]
+    packed = (row.astype(np.uint64) << U(HASH_BITS)) | (value >> U(64 - HASH_BITS))
+    return unpacked(np.unique(packed))
+
+
+def unpacked(packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers and hashes of sorted values that hold both."""
+    return (packed >> U(HASH_BITS)).astype(np.int64), packed & U((1 << HASH_BITS) - 1)
 
 
 def lists(values: np.ndarray, first: np.ndarray, kind: pa.DataType | None = None) -> pa.Array:

@@ -6,53 +6,61 @@ sets matter. Links are found without writing out all pairs of a key's sets:
 
 1. Each set is compared with one leader, the most central set among those it shares most
    keys with. The overlap with the leader is kept.
-2. Sets that are now in one component need no more comparing. For each key, only sets
-   outside its largest component are compared with the others, and blocks of the list are
-   skipped by size, by place, and by what the overlaps with a common leader allow.
+2. Sets outside the largest component of a key are compared with a few sets inside it.
+3. Sets that are now in one component need no more comparing. For each key, only sets
+   outside its largest component are compared with all others. Blocks of the list are
+   skipped by size, by what the overlaps with a common leader allow, and by the number of
+   keys that two prefixes have in common.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.llm.components import components
 from wardline.llm.scratch import Scratch
 
 
-def _drop_single_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by key, keep those whose key is on a neighbouring row too."""
-    held, repeats = None, False
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        rows = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
-        key = rows["key"].to_numpy()
-        same = key[1:] == key[:-1]
-        keep = np.zeros(len(key), dtype=bool)
-        keep[1:] |= same
-        keep[:-1] |= same
-        keep[0] |= repeats
-        repeats = bool(keep[-1])
-        held = rows.slice(len(key) - 1).to_batches()[0]
-        yield from rows.slice(0, len(key) - 1).filter(pa.array(keep[:-1])).to_batches()
-    if held is not None and repeats:
-        yield held
-
-
-def shared_keys(index: DataFrame, salt: Column | None = None) -> DataFrame:
+#: Places of the index by which leaders are chosen; they don't affect which links are found.
+STAR_PLACES = 8
+#: Members of a large component that each set outside it is compared with at first. Keys with
+#: fewer than twice as many sets go straight to the last step.
+PICKS = 8
+SALTS = 64
+
+
+def shared_keys(index: DataFrame, frequent: int | None = None) -> DataFrame:
     """Index rows whose key has two or more rows.
 
-    Rows are sorted by key and streamed, so no key's list is held in memory. ``salt``
-    spreads the rows of keys known to be very frequent over several tasks; each share of
-    such a key must hold two rows or more to be kept.
+    Rows are sorted by key and streamed, so no key's list is held in memory. Keys from
+    ``frequent`` on are known to have many rows: those are dealt to several tasks and kept.
     """
-    spread = index.repartition("key", *([salt] if salt is not None else []))
-    return spread.sortWithinPartitions("key").mapInArrow(_drop_single_keys, index.schema)
+
+    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, repeats = None, False
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
+            key = rows["key"].to_numpy()
+            same = key[1:] == key[:-1]
+            keep = np.zeros(len(key), dtype=bool) if frequent is None else key >= frequent
+            keep[1:] |= same
+            keep[:-1] |= same
+            keep[0] |= repeats
+            repeats = bool(keep[-1])
+            held = rows.slice(len(key) - 1).to_batches()[0]
+            yield from rows.slice(0, len(key) - 1).filter(pa.array(keep[:-1])).to_batches()
+        if held is not None and repeats:
+            yield held
+
+    salt = F.lit(0) if frequent is None else F.when(F.col("key") >= frequent, F.pmod(F.hash("node"), F.lit(SALTS))).otherwise(0)
+    return index.repartition("key", salt).sortWithinPartitions("key").mapInArrow(stream, index.schema)
 
 
 def compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -66,39 +74,84 @@ def compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.select(*pairs.columns, "overlap", linked.alias("linked"))
 
 
-def links(index: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+def links(
+    index: DataFrame,
+    read_sets: Callable[[DataFrame], DataFrame],
+    percent: int,
+    scratch: Scratch,
+    prefixes: DataFrame | None = None,
+) -> DataFrame:
     """Edges ``(a, b)`` whose components are those of all links between the given sets.
 
     Two sets link when 100 * overlap >= ``percent`` * size of their union. ``index`` must
-    hold, for every linked pair, at least one key of both.
+    hold, for every linked pair, at least one key of both. ``read_sets`` gives
+    ``(node, items)`` for at least the nodes of a table. ``prefixes(node, length, last)``
+    is given if the index holds the first ``length`` keys of each set in one global order,
+    up to ``last``; pairs that have too few of them in common are then skipped unread.
     """
-    central = (
-        index.join(index.groupBy("key").agg(F.count("*").alias("n")), "key").groupBy("node").agg(F.sum("n").alias("score"))
-    )
-    leaders = (
-        index.join(central, "node")
-        .groupBy("key")
-        .agg(F.max_by("node", F.struct("score", "node")).alias("leader"))
-    )
-    star = (
-        index.join(leaders, "key")
-        .where("node <> leader")
-        .groupBy("node", "leader")
-        .agg(F.count("*").alias("n"))
-        .groupBy("node")
-        .agg(F.max_by("leader", F.struct("n", "leader")).alias("leader"))
-    )
-    first = scratch.table(compare(star.select(F.col("node").alias("a"), F.col("leader").alias("b")), sets, percent))
+    near = index.where(F.col("place") < STAR_PLACES)
+    central = near.join(near.groupBy("key").agg(F.count("*").alias("n")), "key")
+    central = central.groupBy("node").agg(F.sum("n").alias("score"))
+    leaders = near.join(central, "node").groupBy("key").agg(F.max_by("node", F.struct("score", "node")).alias("leader"))
+    star = near.join(leaders, "key").where("node <> leader").groupBy("node", "leader").agg(F.count("*").alias("n"))
+    if prefixes is not None:
+        star = star.join(prefixes, "node").where(F.col("n") >= F.least(F.lit(3), F.col("length")))
+    star = star.groupBy("node").agg(F.max_by("leader", F.struct("n", "leader")).alias("leader"))
+    star = scratch.table(star.select(F.col("node").alias("a"), F.col("leader").alias("b")))
+    first = scratch.table(compare(star, read_sets(_ends(star)), percent))
     edges = first.where("linked").select("a", "b")
-
-    labels = components(edges, scratch)
     known = first.select(F.col("a").alias("node"), F.col("b").alias("leader"), "overlap")
-    rows = scratch.table(
-        index.join(labels, "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-        .join(known, "node", "left")
-        .select("key", "node", "size", "place", "component", "leader", "overlap")
+
+    rows = _mixed_lists(index, components(edges, scratch).join(known, "node", "full"))
+    inside = rows.where("component = largest").groupBy("key")
+    picks = inside.agg(F.max_by("node", F.xxhash64("node", "key")).alias("pick"), F.count("*").alias("n"))
+    picks = picks.where(F.col("n") > 2 * PICKS).select("key", "pick")
+    picked = rows.where("component <> largest").join(picks, "key").select("node", "pick").distinct()
+    turn = Window.partitionBy("node").orderBy(F.xxhash64("node", "pick"))
+    picked = picked.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= PICKS)
+    picked = scratch.table(picked.select(F.col("node").alias("a"), F.col("pick").alias("b")))
+    second = scratch.table(compare(picked, read_sets(_ends(picked)), percent).where("linked").select("a", "b"))
+    edges = edges.union(second)
+
+    rows = scratch.table(_mixed_lists(index, components(edges, scratch).join(known, "node", "full")))
+    x, y = rows.where("component <> largest").alias("x"), rows.alias("y")
+    total = F.col("x.size") + F.col("y.size")
+    least = F.ceil(percent * total / (100 + percent))
+    most = F.least("x.overlap", "y.overlap") + F.least(
+        F.col("x.size") - F.col("x.overlap"), F.col("y.size") - F.col("y.overlap")
+    )
+    rest = x.join(
+        y,
+        (F.col("x.key") == F.col("y.key"))
+        & (F.col("x.component") != F.col("y.component"))
+        & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.node") > F.col("y.node")))
+        & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))
+        & ~F.coalesce((F.col("x.leader") == F.col("y.leader")) & (most < least), F.lit(False)),
     )
+    a_first = F.col("x.node") > F.col("y.node")
+    rest = rest.select(
+        F.greatest("x.node", "y.node").alias("a"),
+        F.least("x.node", "y.node").alias("b"),
+        F.when(a_first, F.col("x.size")).otherwise(F.col("y.size")).alias("size_a"),
+        F.when(a_first, F.col("y.size")).otherwise(F.col("x.size")).alias("size_b"),
+    )
+    rest = rest.groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("n"))
+    if prefixes is not None:
+        for side in "ab":
+            rest = rest.join(prefixes.toDF(side, f"length_{side}", f"last_{side}"), side)
+        # All common keys up to the smaller ``last`` are in both prefixes, so they were counted.
+        shorter = F.col("last_a") <= F.col("last_b")
+        size = F.when(shorter, F.col("size_a")).otherwise(F.col("size_b"))
+        length = F.when(shorter, F.col("length_a")).otherwise(F.col("length_b"))
+        least = F.ceil(percent * (F.col("size_a") + F.col("size_b")) / (100 + percent))
+        rest = rest.where(length - F.col("n") <= size - least)
+    rest = scratch.table(rest.select("a", "b"))
+    return edges.union(compare(rest, read_sets(_ends(rest)), percent).where("linked").select("a", "b"))
+
+
+def _mixed_lists(index: DataFrame, about: DataFrame) -> DataFrame:
+    """Index rows of keys that still have sets of several components, with the ``largest`` one."""
+    rows = index.join(about, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = (
         rows.groupBy("key", "component")
         .agg(F.count("*").alias("n"))
@@ -106,23 +159,8 @@ def links(index: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) ->
         .agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("components"))
         .where("components > 1")
     )
-    rows = rows.join(mixed.select("key", "largest"), "key")
-    x, y = rows.where("component <> largest").alias("x"), rows.alias("y")
-    total = F.col("x.size") + F.col("y.size")
-    least = F.ceil(percent * total / (100 + percent))
-    skipped = F.least("x.overlap", "y.overlap") + F.least(
-        F.col("x.size") - F.col("x.overlap"), F.col("y.size") - F.col("y.overlap")
-    )
-    rest = (
-        x.join(
-            y,
-            (F.col("x.key") == F.col("y.key"))
-            & (F.col("x.component") != F.col("y.component"))
-            & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))
-            & (F.col("x.place") + F.col("y.place") <= total - 2 * least)
-            & ~F.coalesce((F.col("x.leader") == F.col("y.leader")) & (skipped < least), F.lit(False)),
-        )
-        .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b"))
-        .distinct()
-    )
-    return edges.union(compare(rest, sets, percent).where("linked").select("a", "b"))
+    return rows.join(mixed.select("key", "largest"), "key")
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()

@@ -16,14 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.llm.bitmap import with_ids
 from wardline.llm.components import components
-from wardline.llm.kernels import WHITE, U, lists, mix, shingle_sets, slices, words
+from wardline.llm.kernels import HASH_BITS, WHITE, U, lists, mix, shingle_sets, slices, unpacked, words
 from wardline.llm.linking import links, shared_keys
 from wardline.llm.scratch import Scratch
 
 #: Shingles in more than this share of a batch's documents go last in the global order.
 FREQUENT_SHARE = 1 / 1000
-SALTS = 64
+#: Keys from here on are those of frequent shingles.
+FREQUENT_KEY = 1 << (HASH_BITS - 1)
 
 
 def frequent_shingles(docs: DataFrame, size: int, share: float = FREQUENT_SHARE) -> np.ndarray:
@@ -50,7 +52,7 @@ def frequent_shingles(docs: DataFrame, size: int, share: float = FREQUENT_SHARE)
                 value, n = np.unique(np.concatenate(found), return_counts=True)
                 often = n > max(8, share * batch.num_rows)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array((value[often] >> U(1)).view(np.int64)), pa.array(n[often])], ["key", "n"]
+                    [pa.array(value[often].view(np.int64)), pa.array(n[often])], ["key", "n"]
                 )
 
     total = docs.count()
@@ -69,13 +71,12 @@ def frequent_shingles(docs: DataFrame, size: int, share: float = FREQUENT_SHARE)
 def _ordered_sets(data: np.ndarray, offset: np.ndarray, size: int, frequent: np.ndarray):
     """(keys of all sets, first key of each row): each row's set in the global order."""
     row, value = shingle_sets(words(data, offset, WHITE), size)
-    key = (value >> U(1)).view(np.int64)
+    key = value >> U(1)
     if len(frequent):
-        often = frequent[np.minimum(np.searchsorted(frequent, key), len(frequent) - 1)] == key
-    else:
-        often = np.zeros(len(key), dtype=bool)
-    key = np.where(often, key, key + np.iinfo(np.int64).min)
-    return key[np.lexsort((key, row))], np.searchsorted(row, np.arange(len(offset)))
+        often = frequent[np.minimum(np.searchsorted(frequent, value.view(np.int64)), len(frequent) - 1)]
+        key |= (often == value.view(np.int64)).astype(np.uint64) << U(HASH_BITS - 1)
+    row, key = unpacked(np.sort((row.astype(np.uint64) << U(HASH_BITS)) | key))
+    return key.view(np.int64), np.searchsorted(row, np.arange(len(offset)))
 
 
 def _prefixes(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) -> DataFrame:
@@ -128,7 +129,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
     ``percent`` * union. ``component_id`` is the smallest doc_id that links lead to, the
     document's own if it has none. Texts that are null or without words have an empty set
     and no link. Rows with one doc_id count as one document; a null doc_id stays null.
-    Other columns of ``docs`` are ignored. Sets are compared as 63-bit hashes.
+    Other columns of ``docs`` are ignored. Sets are compared as 51-bit hashes.
     """
     scratch = Scratch(docs.sparkSession, "similar")
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -138,21 +139,24 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
     index = sets.select(
         F.posexplode("prefix").alias("place", "key"), F.col("doc_id").alias("node"), F.col("n_shingles").alias("size")
     ).where("node is not null")
-    salt = F.when(F.col("key") >= 0, F.pmod(F.hash("node"), F.lit(SALTS))).otherwise(0)
-    index = scratch.table(shared_keys(index.select("key", "node", "size", "place"), salt))
-    wanted = index.select(F.col("node").alias("doc_id")).distinct()
-    compared = scratch.table(_sets(docs.join(wanted, "doc_id", "left_semi"), size, frequent))
+    index = scratch.table(shared_keys(index.select("key", "node", "size", "place"), FREQUENT_KEY))
+    prefixes = sets.where("size(prefix) > 0 and doc_id is not null").select(
+        F.col("doc_id").alias("node"), F.size("prefix").alias("length"), F.element_at("prefix", -1).alias("last")
+    )
+
+    def read_sets(nodes: DataFrame) -> DataFrame:
+        return _sets(with_ids(docs, nodes.withColumnRenamed("node", "doc_id")), size, frequent)
 
     equal = sets.where("n_shingles > 0").select("digest", "doc_id")
     first = equal.groupBy("digest").agg(F.min("doc_id").alias("b"))
     copies = equal.join(first, "digest").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b")
-    found = components(links(index, compared, percent, scratch).union(copies), scratch)
+    found = components(links(index, read_sets, percent, scratch, prefixes).union(copies), scratch)
     result = scratch.table(
         sets.select("doc_id", "n_shingles")
         .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
     )
-    scratch.drop(sets, index, compared)
+    scratch.drop(sets, index)
     return result
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline.llm.bitmap import with_ids
+
 
 def merge_spans(spans: DataFrame, least_words: int, partner: Column) -> DataFrame:
     """Join overlapping and adjacent ``(doc_id, start, end)`` of each document.
@@ -27,4 +29,4 @@ def merge_spans(spans: DataFrame, least_words: int, partner: Column) -> DataFram
 def with_places(docs: DataFrame, places: DataFrame) -> DataFrame:
     """(doc_id, text, places): documents that have places, with the sorted list of them."""
     listed = places.groupBy("doc_id").agg(F.sort_array(F.collect_set("place")).alias("places"))
-    return docs.select("doc_id", "text").join(listed, "doc_id")
+    return with_ids(docs.select("doc_id", "text"), places).join(listed, "doc_id")
