@@ -14,7 +14,7 @@ MICROS_PER_DAY = 86_400_000_000
 
 # Text that reads as a decimal number: optional sign, digits, optional
 # fraction, optional exponent. Anything else (empty, NaN, "7,2", "<5") is not.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # Four age bands of the group audit: each edge opens the upper band.
 AGE_BANDS = [(18, "0-17"), (40, "18-39"), (65, "40-64")]

@@ -25,12 +25,9 @@ from wardline.functions.clinical import null_nan, parse_decimal, truncate_to_int
 from wardline.operators.prefix import running_aggregate
 from wardline.schema import CATEGORICAL_FEATURES, KEY, LABEL, NUMERIC_FEATURES
 
-# Names a label column may carry, in order of preference.
-LABEL_CANDIDATES = ["readmitted_30d", "readmitted", "label", "target", "y"]
-
 
 class MissingLabelError(ValueError):
-    """No label column was given or found."""
+    """The label column is not in the table."""
 
 
 def fill_unknown(df: DataFrame, cols: Sequence[str] = ("marital_status",), value: str = "unknown") -> DataFrame:
@@ -38,28 +35,17 @@ def fill_unknown(df: DataFrame, cols: Sequence[str] = ("marital_status",), value
     return df.fillna(value, subset=list(cols))
 
 
-def find_label(df: DataFrame, label: str | None = None, candidates: Sequence[str] = LABEL_CANDIDATES) -> str:
-    """The label column: ``label`` when given (must exist), else the first candidate present."""
-    if label is not None:
-        if label not in df.columns:
-            raise MissingLabelError(f"label column {label!r} is missing")
-        return label
-    for c in candidates:
-        if c in df.columns:
-            return c
-    raise MissingLabelError(f"no label column among {list(candidates)}")
-
-
 def select_features(
     df: DataFrame,
     numeric: Sequence[str] = NUMERIC_FEATURES,
     categorical: Sequence[str] = CATEGORICAL_FEATURES,
-    label: str | None = None,
+    label: str = LABEL,
     key: str = KEY,
 ) -> DataFrame:
     """Key, numeric block, categorical block and label, values unchanged."""
-    lab = find_label(df, label)
-    return df.select(key, *numeric, *categorical, lab)
+    if label not in df.columns:
+        raise MissingLabelError(f"label column {label!r} is missing")
+    return df.select(key, *numeric, *categorical, label)
 
 
 def complete_rows(df: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
@@ -302,27 +288,21 @@ def valid_labels(df: DataFrame, label: str, out: str = "label") -> DataFrame:
     """Keep rows whose text label reads as a finite decimal; add it truncated to an int.
 
     '1', '1.0', ' 7.2 ' and '-3.9' are kept (as 1, 1, 7, -3); null, empty,
-    'NaN', '7,2' or '<5' rows are dropped.
+    'NaN', '7,2' or '<5' rows are dropped. A number outside the int range keeps
+    its row, with a null label.
     """
-    parsed = df.withColumn(out, truncate_to_int(parse_decimal(label)))
-    return parsed.where(F.col(out).isNotNull())
+    number = parse_decimal(label)
+    return df.where(number.isNotNull()).withColumn(out, truncate_to_int(number))
 
 
 def top_features(
-    importance: DataFrame, k: int = 20, feature: str | None = None, value: str | None = None
+    importance: DataFrame, k: int = 20, feature: str = "feature", value: str = "importance"
 ) -> DataFrame:
     """The ``k`` most important features (ties by name), with rank 1 the largest.
 
-    The feature and value columns are found by name when not given; values
-    are coerced to numbers and missing ones dropped. Spark plans the limit as
-    a distributed top-k (each task keeps ``k`` rows).
+    ``value`` is read as a number; rows without one are dropped. Spark plans the limit
+    as a distributed top-k (each task keeps ``k`` rows).
     """
-    cols = importance.columns
-    feature = feature or next((c for c in cols if c.lower() in ("feature", "features", "name", "variable")), cols[0])
-    value = value or next(
-        (c for c in cols if c != feature and any(w in c.lower() for w in ("importance", "shap", "gain", "value"))),
-        [c for c in cols if c != feature][0],
-    )
     clean = importance.select(
         F.col(feature).cast("string").alias("feature"), null_nan(F.col(value).cast("double")).alias("importance")
     ).dropna()

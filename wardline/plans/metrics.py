@@ -117,14 +117,14 @@ def ranking_metrics(
     g = curve.groupBy(*by).agg(
         F.sum("pos").alias("P"),
         F.sum("neg").alias("N"),
-        F.sum(F.col("neg") * (F.col("tp") - F.col("pos") / 2.0)).alias("__auc_num"),
-        F.sum(F.col("pos") * F.col("tp") / (F.col("tp") + F.col("fp"))).alias("__ap_num"),
+        F.sum(F.col("neg").cast("double") * (F.col("tp") - F.col("pos") / 2.0)).alias("__auc_num"),
+        F.sum(F.col("pos").cast("double") * F.col("tp") / (F.col("tp") + F.col("fp"))).alias("__ap_num"),
     )
     return g.select(
         *by,
         F.col("P").cast("bigint").alias("positives"),
         F.col("N").cast("bigint").alias("negatives"),
-        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("__auc_num") / (F.col("P") * F.col("N"))).alias("roc_auc"),
+        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("__auc_num") / (F.col("P").cast("double") * F.col("N"))).alias("roc_auc"),
         F.when(F.col("P") > 0, F.col("__ap_num") / F.col("P")).alias("average_precision"),
     )
 
@@ -184,11 +184,13 @@ def confusion_counts(
     ]
     if not by:
         return scored.agg(*aggs)
+    known = F.lit(True)
+    for c in by:
+        known &= F.col(c).isNotNull()
     if not with_total:
-        return scored.where(F.coalesce(*[F.col(c).isNotNull() for c in by])).groupBy(*by).agg(*aggs)
-    rolled = scored.rollup(*by).agg(*aggs, F.grouping_id().alias("__gid"))
-    keep = (F.col("__gid") == (1 << len(by)) - 1) | F.coalesce(*[F.col(c).isNotNull() for c in by])
-    return rolled.where(keep).drop("__gid")
+        return scored.where(known).groupBy(*by).agg(*aggs)
+    sets = scored.groupingSets([[F.col(c) for c in by], []], *by).agg(*aggs, F.grouping_id().alias("__gid"))
+    return sets.where((F.col("__gid") != 0) | known).drop("__gid")
 
 
 def classification_report(

@@ -127,8 +127,8 @@ def run_fairness_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = feat.valid_labels(holdout.withColumn("__label_text", F.col(LABEL).cast("string")), "__label_text", "__y")
     rows = rows.drop(LABEL).withColumnRenamed("__y", LABEL)
     scored = models.probability(files.load_model(run.boosted_path), rows, ["gender", "race", "age_at_admit", LABEL])
-    report = fairness.fairness_report(scored, LABEL, "probability")
-    files.write_csv(report.orderBy("dimension", "group"), os.path.join(run.root, "fairness_metrics"), single_file=True)
+    report = fairness.fairness_report(scored, LABEL, "probability").orderBy("dimension", "group")
+    files.write_csv(report, os.path.join(run.root, "fairness_metrics"), single_file=True)
     return report
 
 

@@ -15,7 +15,6 @@ statistics reach the driver.
 
 from __future__ import annotations
 
-import logging
 import os
 from dataclasses import dataclass
 
@@ -31,7 +30,6 @@ from wardline.schema import KEY, LABEL
 from wardline.session import run_dir, shared_dir
 from wardline.sources import files
 
-log = logging.getLogger(__name__)
 
 LOGISTIC = "Logistic Regression"
 BOOSTED = "Boosted Trees"
@@ -144,7 +142,7 @@ class TrainingRun:
     test_rows: int
 
 
-_RUNS: dict[tuple[str, str, int], TrainingRun] = {}
+_RUNS: dict[tuple, TrainingRun] = {}
 
 
 def train_models(spark: SparkSession, dataset: DataFrame, root: str, trees: int = 300, seed: int = 42) -> TrainingRun:
@@ -152,7 +150,7 @@ def train_models(spark: SparkSession, dataset: DataFrame, root: str, trees: int
 
     Saves: both pipelines (preprocessing + model), the scored hold-out
     (features, label, both models' scores) keyed by encounter id, and the
-    metrics as a JSON array of records. Logs the class balance of each part.
+    metrics as a JSON array of records. Prints the class balance of each part.
     """
     from wardline.plans.metrics import ranking_metrics
 
@@ -162,7 +160,7 @@ def train_models(spark: SparkSession, dataset: DataFrame, root: str, trees: int
         balance = {r["split"]: r for r in feat.split_balance(split).collect()}
         for part in ("train", "test"):
             r = balance[part]
-            log.info("%s: %d rows (%.1f%% positive)", part, r["rows"], 100.0 * (r["positive_rate"] or 0.0))
+            print(f"{part}: {r['rows']} rows ({100 * (r['positive_rate'] or 0):.1f}% positive)")
         train = split.where(F.col("split") == "train").drop("split")
         test = split.where(F.col("split") == "test").drop("split")
         spec = feat.fit_feature_spec(train)
@@ -197,13 +195,14 @@ def train_models(spark: SparkSession, dataset: DataFrame, root: str, trees: int
 
 
 def training_run(spark: SparkSession, data_dir: str, trees: int = 300, seed: int = 42) -> TrainingRun:
-    """The training run for ``data_dir``: fitted once per session, then reused from its saved outputs."""
+    """The training run for ``data_dir``: fitted once per session and set of input files."""
     from wardline.plans.dataset import load_dataset
 
-    key = (data_dir.rstrip("/"), shared_dir(spark), trees)
+    dataset = load_dataset(spark, data_dir)
+    key = (tuple(sorted(dataset.inputFiles())), shared_dir(spark), trees, seed)
     run = _RUNS.get(key)
     if run is None or not _exists(spark, run.metrics_path):
-        run = train_models(spark, load_dataset(spark, data_dir), run_dir(spark, "training"), trees, seed)
+        run = train_models(spark, dataset, run_dir(spark, "training"), trees, seed)
         _RUNS[key] = run
     return run
 

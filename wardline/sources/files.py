@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # CSV options that keep values intact in a write/read round trip: quoted text
-# with doubled quotes, embedded line breaks, and timestamps to the microsecond.
+# with doubled quotes, embedded line breaks, timestamps to the microsecond,
+# outer spaces, and null told apart from empty text.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -20,6 +21,9 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\\N",
 }
 
 

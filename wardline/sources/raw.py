@@ -22,7 +22,7 @@ def load_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     """Open a raw table as stored (all columns, stored types)."""
     path = table_path(data_dir, name, fmt)
     if fmt == "csv":
-        return spark.read.csv(path, header=True, escape='"', inferSchema=False)
+        return spark.read.csv(path, header=True, escape='"', multiLine=True, inferSchema=False)
     return spark.read.format(fmt).load(path)
 
 

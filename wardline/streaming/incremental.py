@@ -116,10 +116,15 @@ def merge_encounters(
 ) -> None:
     """Upsert a batch of raw encounters into the dataset table.
 
-    Stores the batch, then recomputes its patients from their full history.
+    Stores the batch, then recomputes its patients from their full history. An encounter
+    that was delivered before, also for another patient, counts in its newest version only.
     Running the same batch again leaves the table unchanged.
     """
     store_encounters(new_batch, store_path, batch_id, buckets)
-    history = read_store(spark, store_path).drop(BUCKET_COL, BATCH_COL)
-    affected = new_batch.select(F.col("PATIENT").alias("patient_id"))
+    store = read_store(spark, store_path)
+    newest = store.groupBy("Id").agg(F.max(BATCH_COL).alias("__newest"))
+    history = store.join(newest, "Id", "left").where(F.col("__newest").isNull() | (F.col(BATCH_COL) == F.col("__newest")))
+    history = history.drop(BUCKET_COL, BATCH_COL, "__newest")
+    before = store.join(new_batch.select("Id").distinct(), "Id", "left_semi").select("PATIENT")
+    affected = new_batch.select("PATIENT").union(before).withColumnRenamed("PATIENT", "patient_id")
     upsert_patients(spark, table_path, history, static, affected, buckets)
