@@ -137,13 +137,15 @@ def links(
     )
     rest = rest.groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("n"))
     if prefixes is not None:
+        # The test below for whichever side allows more, as it needs nothing but the sizes.
+        least = F.ceil(percent * (F.col("size_a") + F.col("size_b")) / (100 + percent))
+        rest = rest.where(F.col("n") > least - F.ceil(percent * F.greatest("size_a", "size_b") / 100))
         for side in "ab":
             rest = rest.join(prefixes.toDF(side, f"length_{side}", f"last_{side}"), side)
         # All common keys up to the smaller ``last`` are in both prefixes, so they were counted.
         shorter = F.col("last_a") <= F.col("last_b")
         size = F.when(shorter, F.col("size_a")).otherwise(F.col("size_b"))
         length = F.when(shorter, F.col("length_a")).otherwise(F.col("length_b"))
-        least = F.ceil(percent * (F.col("size_a") + F.col("size_b")) / (100 + percent))
         rest = rest.where(length - F.col("n") <= size - least)
     rest = scratch.table(rest.select("a", "b"))
     return edges.union(compare(rest, read_sets(_ends(rest)), percent).where("linked").select("a", "b"))
