@@ -12,6 +12,7 @@ from wardline.operators.cohort import is_admission
 from wardline.operators.timeline import admission_timeline
 from wardline.plans import jobs
 from wardline.plans.dataset import READMISSION_DATASET_SQL, load_dataset
+from wardline.sources.raw import load_table
 
 SCALES = ["sf0.001", "sf0.01"]
 
@@ -97,6 +98,30 @@ def test_dataset_plan_has_no_pairwise_join_or_python(spark):
         assert bad not in plan
 
 
+def test_long_text_is_not_sorted_and_label_reads_admissions_only(spark):
+    plan = load_dataset(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Window" in line and "REASONDESCRIPTION" in line]
+    generated = plan[plan.index("Generate explode") :].splitlines()
+    assert "REASONDESCRIPTION" not in generated[0] + generated[1]
+    plan = jobs.run_readmission_label(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert all("In(ENCOUNTERCLASS" in line for line in plan.splitlines() if "PushedFilters" in line)
+
+
+def test_csv_export_gives_the_same_dataset(spark, tmp_path):
+    for name in ("patients", "encounters", "conditions", "medications", "procedures"):
+        table = load_table(spark, data_dir("sf0.001"), name)
+        table.write.csv(f"{tmp_path}/{name}.csv", header=True, escape='"', timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
+    assert_same_rows(load_dataset(spark, str(tmp_path)), READMISSION_DATASET_SQL, "sf0.001")
+
+
+def test_an_encounter_written_twice_counts_once_per_row(spark):
+    start = _ts("2021-01-05 00:00:00")
+    rows = [("1", "a", "inpatient", _ts("2021-01-01 00:00:00"), start)] + [("2", "a", "emergency", start, start)] * 2
+    enc = spark.createDataFrame(rows, "Id string, PATIENT string, ENCOUNTERCLASS string, START timestamp, STOP timestamp")
+    out = admission_timeline(enc, is_admission("ENCOUNTERCLASS"))
+    assert {r["Id"]: r["encounters_prior_year"] for r in out.collect()} == {"1": 0, "2": 1}
+
+
 def test_dataset_schema(spark):
     df = load_dataset(spark, data_dir("sf0.001"))
     assert df.columns[0] == "encounter_id" and df.columns[-1] == "readmitted_30d"

@@ -19,8 +19,6 @@ starts, queries for inclusive bounds after them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +43,6 @@ def admission_timeline(
     patient_col: str = "PATIENT",
     start_col: str = "START",
     stop_col: str = "STOP",
-    carry: Sequence[str] = (),
     readmit_days: int = 30,
     lookback_days: int = 365,
     with_label: bool = True,
@@ -54,52 +51,53 @@ def admission_timeline(
 ) -> DataFrame:
     """One row per admission (rows where ``is_admission`` holds).
 
-    Returns ``id_col``, ``patient_col``, the ``carry`` columns of the admission
-    row, ``readmitted_30d`` (int) when ``with_label`` and
-    ``encounters_prior_year`` (bigint) when ``with_prior``.
+    Returns ``id_col``, ``patient_col``, ``readmitted_30d`` (int) when ``with_label``
+    and ``encounters_prior_year`` (bigint) when ``with_prior``. Other columns of the
+    admission are best joined to the result, so that they are never sorted here. An
+    encounter that is in the table twice gives one row.
 
     A null start never counts and gives a prior count of 0; a null discharge
     gives label 0. Day lengths are exact (``days x 24 h``), not calendar-aware.
     """
+    if not with_prior:
+        # The label looks at admissions only; the filter reaches the file scan.
+        encounters = encounters.where(is_admission)
     start = F.unix_micros(F.col(start_col))
     stop = F.unix_micros(F.col(stop_col))
     adm = F.coalesce(is_admission, F.lit(False))
     readmit_us = readmit_days * MICROS_PER_DAY
     lookback_us = lookback_days * MICROS_PER_DAY
-    payload = F.struct(*[F.col(c) for c in carry]) if carry else F.lit(None).cast("struct<x:int>")
 
-    def point(ts: Column, tie: int, w_any: Column, w_adm: Column, kind, pay) -> Column:
+    def point(ts: Column, tie: int, w_any: Column, w_adm: Column, kind) -> Column:
         return F.struct(
             ts.cast("long").alias("ts"),
             F.lit(tie).alias("tie"),
             w_any.cast("long").alias("w_any"),
             w_adm.cast("long").alias("w_adm"),
             F.lit(kind).cast("int").alias("kind"),
-            pay.alias("payload"),
         )
 
-    null_pay = F.when(F.lit(False), payload)
     zero = F.lit(0)
 
     points = [
         # Every encounter start, of any class, is a source for both counts.
-        F.when(start.isNotNull(), point(start, _SOURCE, F.lit(1), adm.cast("int"), None, null_pay)),
-        # The carrier point holds the admission's own columns; it always exists.
-        F.when(adm, point(start, _STRICT, zero, zero, _PRIOR_END, payload)),
+        F.when(start.isNotNull(), point(start, _SOURCE, F.lit(1), adm.cast("int"), None)),
+        # Every admission has this point, also without a start.
+        F.when(adm, point(start, _STRICT, zero, zero, _PRIOR_END)),
     ]
     if with_prior:
         points.append(
             F.when(
                 adm & start.isNotNull(),
-                point(start - F.lit(lookback_us), _STRICT, zero, zero, _PRIOR_BEGIN, null_pay),
+                point(start - F.lit(lookback_us), _STRICT, zero, zero, _PRIOR_BEGIN),
             )
         )
     if with_label:
-        points.append(F.when(adm & stop.isNotNull(), point(stop, _INCLUSIVE, zero, zero, _LABEL_BEGIN, null_pay)))
+        points.append(F.when(adm & stop.isNotNull(), point(stop, _INCLUSIVE, zero, zero, _LABEL_BEGIN)))
         points.append(
             F.when(
                 adm & stop.isNotNull(),
-                point(stop + F.lit(readmit_us), _INCLUSIVE, zero, zero, _LABEL_END, null_pay),
+                point(stop + F.lit(readmit_us), _INCLUSIVE, zero, zero, _LABEL_END),
             )
         )
 
@@ -115,7 +113,6 @@ def admission_timeline(
         F.col("p.w_any").alias("__w_any"),
         F.col("p.w_adm").alias("__w_adm"),
         F.col("p.kind").alias("__kind"),
-        F.col("p.payload").alias("__payload"),
         F.floor(F.col("p.ts") / F.lit(bucket_width_us)).alias("__bucket"),
     )
 
@@ -134,20 +131,19 @@ def admission_timeline(
 
     answers = running.where(F.col("__kind").isNotNull())
     kind = F.col("__kind")
-    aggs = [F.max(F.when(kind == _PRIOR_END, F.col("__payload"))).alias("__payload")]
+    aggs = []
     if with_prior:
         aggs.append(
-            F.sum(F.when(kind == _PRIOR_END, F.col("__c_any"))).alias("__prior_end"),
+            F.max(F.when(kind == _PRIOR_END, F.col("__c_any"))).alias("__prior_end"),
         )
-        aggs.append(F.sum(F.when(kind == _PRIOR_BEGIN, F.col("__c_any"))).alias("__prior_begin"))
+        aggs.append(F.max(F.when(kind == _PRIOR_BEGIN, F.col("__c_any"))).alias("__prior_begin"))
         aggs.append(F.max(F.when(kind == _PRIOR_END, F.col("__ts"))).alias("__start_us"))
     if with_label:
-        aggs.append(F.sum(F.when(kind == _LABEL_BEGIN, F.col("__c_adm"))).alias("__label_begin"))
-        aggs.append(F.sum(F.when(kind == _LABEL_END, F.col("__c_adm"))).alias("__label_end"))
+        aggs.append(F.max(F.when(kind == _LABEL_BEGIN, F.col("__c_adm"))).alias("__label_begin"))
+        aggs.append(F.max(F.when(kind == _LABEL_END, F.col("__c_adm"))).alias("__label_end"))
     grouped = answers.groupBy("__id", "__patient").agg(*aggs)
 
     out = [F.col("__id").alias(id_col), F.col("__patient").alias(patient_col)]
-    out += [F.col(f"__payload.{c}").alias(c) for c in carry]
     if with_label:
         readmitted = F.coalesce(F.col("__label_end") - F.col("__label_begin"), F.lit(0)) > 0
         out.append(readmitted.cast("int").alias("readmitted_30d"))

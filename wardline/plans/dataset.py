@@ -2,11 +2,11 @@
 
 Plan, as one lazy DataFrame:
 
-1. scan encounters (eight columns, pruned at the file scan);
-2. timeline pass (:mod:`wardline.operators.timeline`): prior-year encounters
-   and the 30-day label, skew-safe, grouped back by encounter id;
+1. timeline pass (:mod:`wardline.operators.timeline`) over ids, times and class of all
+   encounters: prior-year encounters and the 30-day label, skew-safe, by encounter id;
+2. scan of the admissions' own columns, joined to step 1 by encounter id;
 3. per-encounter child counts, one shuffle over the three child tables,
-   left-joined on encounter id (co-partitioned with step 2's output);
+   left-joined on encounter id;
 4. inner join to patients for demographics (drops unknown patients);
 5. length of stay and age as built-in expressions.
 
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.clinical import MICROS_PER_DAY, age_at, length_of_stay
 from wardline.operators.cohort import (
-    COHORT_RENAMES,
+    admission_cohort,
     attach_counts,
     clinical_counts,
     is_admission,
@@ -36,8 +36,6 @@ from wardline.sources.raw import read_raw_tables
 
 log = logging.getLogger(__name__)
 
-_CARRY = ["START", "STOP", "ENCOUNTERCLASS", "REASONDESCRIPTION", "TOTAL_CLAIM_COST", "PAYER_COVERAGE"]
-
 
 def readmission_dataset(tables: Mapping[str, DataFrame], bucket_width_us: int = MICROS_PER_DAY) -> DataFrame:
     """Build the 20-column labelled dataset from typed raw tables.
@@ -47,12 +45,10 @@ def readmission_dataset(tables: Mapping[str, DataFrame], bucket_width_us: int =
     :func:`wardline.sources.raw.read_raw_tables`.
     """
     encounters = tables["encounters"]
-    timeline = admission_timeline(encounters, is_admission("ENCOUNTERCLASS"), carry=_CARRY, bucket_width_us=bucket_width_us)
-    admissions = timeline.select(
-        *[F.col(src).alias(dst) for src, dst in COHORT_RENAMES.items()],
-        "readmitted_30d",
-        "encounters_prior_year",
-    )
+    timeline = admission_timeline(encounters, is_admission("ENCOUNTERCLASS"), bucket_width_us=bucket_width_us)
+    timeline = timeline.withColumnsRenamed({"Id": "__id", "PATIENT": "__patient"})
+    same = F.col("encounter_id").eqNullSafe(F.col("__id")) & F.col("patient_id").eqNullSafe(F.col("__patient"))
+    admissions = admission_cohort(encounters).join(timeline, same).drop("__id", "__patient")
     counts = clinical_counts({t: tables[t] for t in ("conditions", "medications", "procedures")})
     with_counts = attach_counts(admissions, counts)
     enriched = join_demographics(with_counts, tables["patients"])

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.clinical import age_band, age_group, threshold_predict
 from wardline.plans.metrics import ranking_metrics
+from wardline.session import written
 
 SMALL_GROUP_NOTE = "sample too small (<10) for a reliable estimate"
 
@@ -155,6 +156,7 @@ def group_audit(
         threshold_predict(score, threshold).alias("__p"),
         *[c.alias(f"__dim{i}") for i, c in enumerate(dims.values())],
     )
+    base = written(base, "scored")
     long = unpivot_groups(base, {d: F.col(f"__dim{i}") for i, d in enumerate(dims)}, ["__y", "__s", "__p"])
     long = long.withColumnRenamed("group", "group_value")
     counts = long.groupBy("dimension", "group_value").agg(*_counts(F.col("__y"), F.col("__p")), F.avg("__y").alias("__rate"))

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.clinical import null_nan, threshold_predict
 from wardline.operators.prefix import running_aggregate
+from wardline.session import written
 
 REPORT_LABELS = ["0", "1", "accuracy", "macro avg", "weighted avg"]
 
@@ -57,6 +58,8 @@ def score_curve(
         F.count_if(F.col("__y") == 1).cast("long").alias("pos"),
         F.count_if(F.col("__y") != 1).cast("long").alias("neg"),
     )
+    # Read three times below: for the bucket limits, the running counts and their offsets.
+    per_score = written(per_score, "score-counts")
     with_bucket = _score_buckets(per_score, "__s", buckets)
     key = by if by else ["__all"]
     if not by:
@@ -136,6 +139,7 @@ def roc_auc(scored: DataFrame, label: str = "readmitted_30d", score: str = "scor
     only null scores) still appears, with a null AUC.
     """
     by = list(by)
+    scored = written(scored.select(*by, label, score), "scored")
     m = ranking_metrics(scored, label, score, by).select(*by, "roc_auc")
     if not by:
         counts = scored.agg(
@@ -154,6 +158,7 @@ def roc_auc(scored: DataFrame, label: str = "readmitted_30d", score: str = "scor
 
 def average_precision(scored: DataFrame, label: str = "readmitted_30d", score: str = "score") -> DataFrame:
     """Step-wise average precision and its baseline (the positive rate)."""
+    scored = written(scored.select(label, score), "scored")
     m = ranking_metrics(scored, label, score)
     base = scored.agg(
         F.try_divide(

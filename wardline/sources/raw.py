@@ -18,8 +18,14 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def load_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Open a raw table as stored (all columns, stored types)."""
+def load_table(spark: SparkSession, data_dir: str, name: str, fmt: str | None = None) -> DataFrame:
+    """Open a raw table as stored (all columns, stored types).
+
+    Without ``fmt`` the folder decides: a CSV export is read where no Parquet table exists.
+    """
+    if fmt is None:
+        only_csv = not table_exists(spark, data_dir, name) and table_exists(spark, data_dir, name, "csv")
+        fmt = "csv" if only_csv else "parquet"
     path = table_path(data_dir, name, fmt)
     if fmt == "csv":
         return spark.read.csv(path, header=True, escape='"', multiLine=True, inferSchema=False)
@@ -44,7 +50,7 @@ def read_raw(
     data_dir: str,
     name: str,
     columns: Mapping[str, str] | Iterable[str] | None = None,
-    fmt: str = "parquet",
+    fmt: str | None = None,
 ) -> DataFrame:
     """Read raw table ``name`` keeping only ``columns`` (default: those the dataset build needs).
 
@@ -62,7 +68,7 @@ def read_raw(
 
 
 def read_raw_tables(
-    spark: SparkSession, data_dir: str, names: Iterable[str] | None = None, fmt: str = "parquet"
+    spark: SparkSession, data_dir: str, names: Iterable[str] | None = None, fmt: str | None = None
 ) -> dict[str, DataFrame]:
     """The raw tables the dataset build reads, typed and pruned."""
     names = list(names) if names is not None else list(RAW_COLUMNS)
