@@ -2,8 +2,8 @@
 
 Shingles have one global order: the frequent ones last, the others by hash. Of sets with
 a Jaccard similarity of at least ``percent`` / 100, the first common shingle lies within a
-prefix of each set, so only prefixes are indexed. Exact copies are indexed once per task
-and linked by a digest of the whole set. Then, as answers of similar sets are mostly the
+prefix of each set, so only prefixes are indexed. Of equal sets one is indexed; the others
+are linked to it by a digest of the whole set. Then, as answers of similar sets are mostly the
 same, ``linking`` derives them from one compared leader and skips the rest of the lists.
 """
 
@@ -80,7 +80,8 @@ def _ordered_sets(data: np.ndarray, offset: np.ndarray, size: int, frequent: np.
 
 
 def _prefixes(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """(doc_id, n_shingles, digest, prefix); the prefix is empty if the task had an equal set before."""
+    """(doc_id, n_shingles, digest, prefix); the prefix is empty if the task had an equal set
+    before or the row has no doc_id."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
@@ -93,10 +94,12 @@ def _prefixes(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) ->
                     np.cumsum(mix(key.view(np.uint64) + U(k)), out=sums[1:, k])
                 digests = [d.tobytes() for d in sums[first[1:]] - sums[first[:-1]]]
                 length = np.where(count > 0, count - -(-percent * count // 100) + 1, 0)
+                named = batch.column(0).slice(i, j - i).is_valid().to_pylist()
                 for r, d in enumerate(digests):
-                    if d in seen:
+                    if d in seen or not named[r]:
                         length[r] = 0
-                    seen.add(d)
+                    else:
+                        seen.add(d)
                 ends = np.concatenate([[0], np.cumsum(length)])
                 at = np.arange(ends[-1]) - np.repeat(ends[:-1] - first[:-1], length)
                 yield pa.RecordBatch.from_arrays(
@@ -136,11 +139,15 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
     frequent = frequent_shingles(docs, size)
     sets = scratch.table(_prefixes(docs, size, percent, frequent))
 
-    index = sets.select(
+    # Tasks may each have kept a copy of one set: the smallest doc_id among those stands for all.
+    first = sets.where("size(prefix) > 0").groupBy("digest").agg(F.min("doc_id").alias("b"))
+    first = scratch.table(first)
+    chosen = sets.where("size(prefix) > 0").join(first.select(F.col("b").alias("doc_id")), "doc_id", "left_semi")
+    index = chosen.select(
         F.posexplode("prefix").alias("place", "key"), F.col("doc_id").alias("node"), F.col("n_shingles").alias("size")
-    ).where("node is not null")
+    )
     index = scratch.table(shared_keys(index.select("key", "node", "size", "place"), FREQUENT_KEY))
-    prefixes = sets.where("size(prefix) > 0 and doc_id is not null").select(
+    prefixes = chosen.select(
         F.col("doc_id").alias("node"), F.size("prefix").alias("length"), F.element_at("prefix", -1).alias("last")
     )
 
@@ -148,7 +155,6 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
         return _sets(with_ids(docs, nodes.withColumnRenamed("node", "doc_id")), size, frequent)
 
     equal = sets.where("n_shingles > 0").select("digest", "doc_id")
-    first = equal.groupBy("digest").agg(F.min("doc_id").alias("b"))
     copies = equal.join(first, "digest").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b")
     found = components(links(index, read_sets, percent, scratch, prefixes).union(copies), scratch)
     result = scratch.table(
@@ -156,7 +162,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
         .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
     )
-    scratch.drop(sets, index)
+    scratch.drop(sets, first, index)
     return result
 
 
