@@ -161,9 +161,14 @@ def personal_data(docs: DataFrame) -> DataFrame:
     )
 
 
-def span_columns(found: DataFrame, kinds: tuple[str, ...], base: str, more: str | None = None) -> DataFrame:
-    """Counts per kind, the digest of the base spans, and all spans by start, then kind."""
-    order = F.array(*[F.lit(k) for k in kinds])
+def span_columns(
+    found: DataFrame, kinds: tuple[str, ...], base: str, more: str, more_kinds: tuple[str, ...] = ()
+) -> DataFrame:
+    """Counts per kind, the digest of the base spans, and all spans by start, then kind.
+
+    The spans in ``more`` are of ``kinds`` or ``more_kinds``; they are listed but not counted.
+    """
+    order = F.array(*[F.lit(k) for k in kinds + more_kinds])
 
     def of_kind(kind: str):
         return F.size(F.filter(base, lambda x: x.kind == kind)).cast("long").alias(f"n_{kind}")
@@ -176,7 +181,7 @@ def span_columns(found: DataFrame, kinds: tuple[str, ...], base: str, more: str
         "doc_id",
         *[of_kind(k) for k in kinds],
         F.sha2(text(F.col(base)).cast("binary"), 256).alias("base_sha256"),
-        text(F.concat(base, more) if more else F.col(base)).alias("spans"),
+        text(F.concat(base, more)).alias("spans"),
     )
 
 

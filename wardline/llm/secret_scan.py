@@ -18,14 +18,24 @@ from wardline.llm.personal_data import span_columns
 from wardline.llm.scratch import Scratch
 
 KINDS = ("assign", "access", "hex")
+#: Credentials that are known by their own form: key files, platform tokens, signed web
+#: tokens, and logins inside addresses.
+FORM_KINDS = ("private_key", "platform", "web_token", "login")
 #: Changes whenever the rules below do; contents are then scanned anew.
-RULE_VERSION = "1"
+RULE_VERSION = "2"
 
 _ASSIGN = re.compile(
     r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
+#: Each starts at a fixed mark and can't run past the next one, so long texts take linear time.
+_FORMS = [
+    re.compile(r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----[^-]+-----END (?:[A-Z]+ )?PRIVATE KEY-----"),
+    re.compile(r"(?a)\b(?:gh[opsur]_[A-Za-z0-9]{36,}|glpat-[\w-]{20,}|xox[abprs]-[A-Za-z0-9-]{10,})"),
+    re.compile(r"(?a)(?<![\w.-])eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+"),
+    re.compile(r"(?<=://)[^\s/:@]+:[^\s/:@]+(?=@)"),
+]
 
 _FOUND = "array<struct<kind: string, start: long, end: long>>"
 
@@ -35,12 +45,15 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     found = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m.group(1)) >= 6]
     found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 20]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
+    for kind, form in enumerate(_FORMS, len(KINDS)):
+        found += [(m.start(), kind, m.end()) for m in form.finditer(text)]
     return sorted(found)
 
 
 def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    names = KINDS + FORM_KINDS
     for batch in batches:
-        spans = [[{"kind": KINDS[k], "start": s, "end": e} for s, k, e in find_secrets(t)] for t in batch["text"]]
+        spans = [[{"kind": names[k], "start": s, "end": e} for s, k, e in find_secrets(t)] for t in batch["text"]]
         yield pd.DataFrame({"blob": batch["blob"], "findings": spans})
 
 
@@ -72,4 +85,9 @@ def run_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every text of the ``documents`` table; each document is a path."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     found, _ = scan_versions(docs.select(F.col("doc_id").alias("path"), "text"))
-    return span_columns(found.withColumnRenamed("path", "doc_id"), KINDS, "findings")
+    found = found.select(
+        F.col("path").alias("doc_id"),
+        F.filter("findings", lambda x: x.kind.isin(*KINDS)).alias("base"),
+        F.filter("findings", lambda x: x.kind.isin(*FORM_KINDS)).alias("by_form"),
+    )
+    return span_columns(found, KINDS, "base", "by_form", FORM_KINDS)
