@@ -29,8 +29,9 @@ from wardline.llm.scratch import Scratch
 #: Places of the index by which leaders are chosen; they don't affect which links are found.
 STAR_PLACES = 8
 #: Members of a large component that each set outside it is compared with at first. Keys with
-#: fewer than twice as many sets go straight to the last step.
-PICKS = 8
+#: fewer than twice as many sets go straight to the last step. A set that resembles half of the
+#: component is all but sure to meet one of those; the last step finds the others.
+PICKS = 24
 SALTS = 64
 
 
@@ -114,41 +115,53 @@ def links(
     edges = edges.union(second)
 
     rows = scratch.table(_mixed_lists(index, components(edges, scratch).join(known, "node", "full")))
+    rest = _common_keys(rows, percent, prefixes is not None)
+    rest = rest.groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("n"))
+    if prefixes is not None:
+        # The test below for whichever side allows more, as it needs nothing but the sizes.
+        least = F.ceil(percent * (F.col("size_a") + F.col("size_b")) / (100 + percent))
+        rest = rest.where(F.col("n") > least - F.ceil(percent * F.greatest("size_a", "size_b") / 100))
+        for side in "ab":
+            rest = rest.join(prefixes.toDF(side, f"length_{side}", f"last_{side}"), side)
+        # All common keys up to the smaller ``last`` are in both prefixes, so they were counted.
+        shorter = F.col("last_a") <= F.col("last_b")
+        size = F.when(shorter, F.col("size_a")).otherwise(F.col("size_b"))
+        length = F.when(shorter, F.col("length_a")).otherwise(F.col("length_b"))
+        rest = rest.where(length - F.col("n") <= size - least)
+    rest = scratch.table(rest.select("a", "b"))
+    return edges.union(compare(rest, read_sets(_ends(rest)), percent).where("linked").select("a", "b"))
+
+
+def _common_keys(rows: DataFrame, percent: int, ordered: bool) -> DataFrame:
+    """``(a, b, size_a, size_b)`` for every key that two sets of different components share,
+    but for pairs whose sizes, leaders or places rule out a link.
+
+    ``ordered`` says that places follow one global order. What stands before a common key in
+    one set can then only match what stands before it in the other, and so behind it.
+    """
     x, y = rows.where("component <> largest").alias("x"), rows.alias("y")
     total = F.col("x.size") + F.col("y.size")
     least = F.ceil(percent * total / (100 + percent))
     most = F.least("x.overlap", "y.overlap") + F.least(
         F.col("x.size") - F.col("x.overlap"), F.col("y.size") - F.col("y.overlap")
     )
-    rest = x.join(
-        y,
+    met = (
         (F.col("x.key") == F.col("y.key"))
         & (F.col("x.component") != F.col("y.component"))
         & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.node") > F.col("y.node")))
         & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))
-        & ~F.coalesce((F.col("x.leader") == F.col("y.leader")) & (most < least), F.lit(False)),
+        & ~F.coalesce((F.col("x.leader") == F.col("y.leader")) & (most < least), F.lit(False))
     )
+    if ordered:
+        behind = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
+        met &= F.least("x.place", "y.place") + behind >= least
     a_first = F.col("x.node") > F.col("y.node")
-    rest = rest.select(
+    return x.join(y, met).select(
         F.greatest("x.node", "y.node").alias("a"),
         F.least("x.node", "y.node").alias("b"),
         F.when(a_first, F.col("x.size")).otherwise(F.col("y.size")).alias("size_a"),
         F.when(a_first, F.col("y.size")).otherwise(F.col("x.size")).alias("size_b"),
     )
-    rest = rest.groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("n"))
-    if prefixes is not None:
-        # The test below for whichever side allows more, as it needs nothing but the sizes.
-        least = F.ceil(percent * (F.col("size_a") + F.col("size_b")) / (100 + percent))
-        rest = rest.where(F.col("n") > least - F.ceil(percent * F.greatest("size_a", "size_b") / 100))
-        for side in "ab":
-            rest = rest.join(prefixes.toDF(side, f"length_{side}", f"last_{side}"), side)
-        # All common keys up to the smaller ``last`` are in both prefixes, so they were counted.
-        shorter = F.col("last_a") <= F.col("last_b")
-        size = F.when(shorter, F.col("size_a")).otherwise(F.col("size_b"))
-        length = F.when(shorter, F.col("length_a")).otherwise(F.col("length_b"))
-        rest = rest.where(length - F.col("n") <= size - least)
-    rest = scratch.table(rest.select("a", "b"))
-    return edges.union(compare(rest, read_sets(_ends(rest)), percent).where("linked").select("a", "b"))
 
 
 def _mixed_lists(index: DataFrame, about: DataFrame) -> DataFrame:
