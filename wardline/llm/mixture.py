@@ -34,10 +34,10 @@ def leaf_budgets(
     """Tokens for each leaf of the tree, given the tokens it has.
 
     ``available`` maps a path, one name per level, to its tokens. ``weights`` holds one
-    mapping from name to weight per level; names without a weight have weight 1 on a level
-    without any, else 0 while a weighted sibling has room. A node's budget goes to its
-    children by weight; children that are full hand their rest to the others, and only what
-    no child can take goes back up.
+    mapping from name to weight per level. A name without a weight keeps its share of the
+    node's tokens, and the weights divide what is left; on a level without any weights all
+    names count the same. A node's budget goes to its children by weight; children that are
+    full hand their rest to the others, and only what no child can take goes back up.
     """
     budgets = {}
 
@@ -52,9 +52,14 @@ def leaf_budgets(
         children = sorted({leaf[: len(path) + 1] for leaf in available if leaf[: len(path)] == path}, key=str)
         space = {c: room(c) for c in children}
         given = dict.fromkeys(children, 0.0)
-        for weigh in ((lambda c: level.get(c[-1], 0.0 if level else 1.0)), (lambda c: 1.0)):
+        parts = dict.fromkeys(children, 1.0)
+        if level:
+            others = {c: space[c] / sum(space.values()) for c in children if c[-1] not in level}
+            listed = sum(level[c[-1]] for c in children if c not in others) or 1.0
+            parts = {c: others[c] if c in others else level[c[-1]] / listed * (1 - sum(others.values())) for c in children}
+        for weight in (parts, dict.fromkeys(children, 1.0)):
             while amount > 1e-6:
-                open_ = {c: weigh(c) for c in children if space[c] - given[c] > 1e-6 and weigh(c) > 0}
+                open_ = {c: weight[c] for c in children if space[c] - given[c] > 1e-6 and weight[c] > 0}
                 if not open_:
                     break
                 scale, rest = amount / sum(open_.values()), 0.0
