@@ -1,182 +1,46 @@
-"""Find passages that stand in several documents, by a sparse suffix array.
+"""Find passages that stand in several documents.
 
-A suffix starts at every word of the corpus; only those at content-selected positions are
-kept: the smallest five-word hash of each window. Equal passages select equal positions, so
-a passage of ``LEAST_WORDS`` has a suffix near its start in every document that holds it.
-Suffixes that no other one equals for ``LEAD`` words are dropped early. The others are
-sorted by the words that follow, compared with their neighbours, and the matches extended to
-both sides.
+A passage of ``LEAST_WORDS`` or more is a row of overlapping runs of exactly that many words,
+each of which stands in another document too. So the passages are what the repeated runs
+cover, however many documents share a part of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm.kernels import WHITE, U, Words, mix, slices, words
-from wardline.llm.linking import shared_keys
 from wardline.llm.scratch import Scratch
-from wardline.llm.spans import merge_spans, with_places
+from wardline.llm.spans import merge_spans
+from wardline.llm.windows import repeated_windows, spread
 
 #: Shortest passage to report, in words.
 LEAST_WORDS = 50
-#: Words that neighbouring suffixes must share before they are compared further.
+#: Words by which runs that stand only once are dropped early.
 LEAD = 30
-_GRAM = 5
-#: With this window, a passage of LEAST_WORDS selects a position with LEAD words after it.
-_WINDOW = LEAST_WORDS - LEAD + 1 - _GRAM + 1
-#: Words compared on each side of the lead. Longer matches are joined from several suffixes.
-REACH = LEAST_WORDS - LEAD
-#: Suffixes of one lead that are sorted together; more of them are dealt to several tasks.
-SHARE_ROWS = 2_000
-
-
-def _selected(w: Words) -> np.ndarray:
-    """Indexes of words where a kept suffix starts."""
-    at, value = w.shingles(_GRAM)
-    if len(value) < _WINDOW:
-        return np.zeros(0, dtype=np.int64)
-    views = np.lib.stride_tricks.sliding_window_view(value, _WINDOW)
-    first = np.arange(len(views))
-    inside = w.row[first] == w.row[first + _WINDOW + _GRAM - 2]
-    chosen = np.unique(first[inside] + views[inside].argmin(axis=1))
-    return chosen[chosen + LEAD <= w.first[w.row[chosen] + 1]]
-
-
-def _leads(w: Words, at: np.ndarray) -> np.ndarray:
-    total = np.zeros(len(at), dtype=np.uint64)
-    for j in range(LEAD):
-        total = total * U(0xD6E8FEB86659FD93) + w.hash[at + j]
-    return mix(total).view(np.int64)
-
-
-def _suffixes(docs: DataFrame) -> DataFrame:
-    """(key, doc_id, place): kept suffixes with the hash of their lead."""
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(0)
-            for i, _, data, offset in slices(batch.column(1)):
-                w = words(data, offset, WHITE)
-                at = _selected(w)
-                row = w.row[at]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(_leads(w, at)), ids.take(pa.array(row + i)), pa.array(at - w.first[row])],
-                    ["key", "doc_id", "place"],
-                )
-
-    return docs.select("doc_id", "text").mapInArrow(read, "key long, doc_id long, place long")
-
-
-def _surroundings(docs: DataFrame) -> DataFrame:
-    """(key, doc_id, place, before, after): suffixes with the words around their lead.
-
-    Words are 4-byte hashes; ``before`` runs backwards. 0 stands for the end of a text.
-    """
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, j, data, offset in slices(batch.column(1)):
-                w = words(data, offset, WHITE)
-                places = batch.column(2).slice(i, j - i)
-                counts = np.array([len(p) for p in places], dtype=np.int64)
-                row = np.repeat(np.arange(j - i), counts)
-                place = places.flatten().to_numpy()
-                at = w.first[row] + place
-                short = np.append((w.hash >> U(32)).astype(">u4") | np.array(1, dtype=">u4"), np.zeros(1, dtype=">u4"))
-                side = np.arange(REACH)
-                before, after = at[:, None] - 1 - side, at[:, None] + LEAD + side
-                before = np.where(before >= w.first[row][:, None], before, len(w.hash))
-                after = np.where(after < w.first[row + 1][:, None], after, len(w.hash))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(_leads(w, at)),
-                        batch.column(0).take(pa.array(row + i)),
-                        pa.array(place),
-                        pa.array([x.tobytes() for x in short[before].astype(">u4")], pa.binary()),
-                        pa.array([x.tobytes() for x in short[after].astype(">u4")], pa.binary()),
-                    ],
-                    ["key", "doc_id", "place", "before", "after"],
-                )
-
-    return docs.mapInArrow(read, "key long, doc_id long, place long, before binary, after binary")
-
-
-def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Length of the common start of each pair of rows; the end of a text matches nothing."""
-    same = (a == b) & (a != 0)
-    return np.where(same.all(axis=1), a.shape[1], (~same).argmax(axis=1))
-
-
-def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each sorted suffix with the nearest one of another document on either side."""
-
-    def compare(rows: pa.Table) -> pa.RecordBatch:
-        key, doc, place = (rows[c].to_numpy() for c in ("key", "doc_id", "place"))
-        sides = [np.frombuffer(b"".join(rows[c].to_pylist()), dtype=">u4").reshape(-1, REACH) for c in ("before", "after")]
-        n = len(key)
-        run = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (doc[1:] != doc[:-1])])
-        at = np.searchsorted(run, np.arange(n), side="right") - 1
-        found = []
-        for other in (run[at] - 1, np.r_[run, n][at + 1]):
-            mine = np.flatnonzero((other >= 0) & (other < n))
-            mine = mine[key[other[mine]] == key[mine]]
-            near = other[mine]
-            left, right = (_common(s[mine], s[near]) for s in sides)
-            good = left + LEAD + right >= LEAST_WORDS
-            mine, near, left, right = mine[good], near[good], left[good], right[good]
-            found.append((doc[mine], place[mine] - left, place[mine] + LEAD + right, doc[near]))
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate(c)) for c in zip(*found)], ["doc_id", "start", "end", "partner_id"]
-        )
-
-    held = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        rows = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch]).combine_chunks()
-        # The last key may go on in the next batch. Of a long list its end is enough to go on from.
-        key = rows["key"].to_numpy()
-        cut = int(np.searchsorted(key, key[-1]))
-        if cut == 0 and len(key) > 50_000:
-            yield compare(rows)
-            held = rows.slice(len(key) - SHARE_ROWS)
-            continue
-        held = rows.slice(cut)
-        if cut:
-            yield compare(rows.slice(0, cut))
-    if held is not None:
-        yield compare(held)
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Passages of ``docs(doc_id, text)`` that also stand in another document.
 
     One row per passage and document: doc_id, start and end (word positions, end
-    exclusive), n_words, and partner_id, the smallest doc_id it was compared with. Words are
-    runs of anything but white space, in small letters. Overlapping matches are joined.
-    Texts that are null or shorter than ``LEAST_WORDS`` have none; rows without a doc_id and
-    repeats within one document are left out. Other columns are ignored.
+    exclusive), n_words, and partner_id, a document that shares at least ``LEAST_WORDS`` of
+    it: the smallest one, if that is another. Words are runs of anything but white space, in
+    small letters. Overlapping matches are joined. Texts that are null or shorter than
+    ``LEAST_WORDS`` have none; rows without a doc_id and repeats within one document are left
+    out. Other columns are ignored.
     """
-    scratch = Scratch(docs.sparkSession, "suffixes")
+    scratch = Scratch(docs.sparkSession, "passages")
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    shared = scratch.table(shared_keys(_suffixes(docs)))
-    size = shared.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > SHARE_ROWS)
-    around = _surroundings(with_places(docs, shared)).join(size, "key", "left")
-    salt = F.when(F.col("n").isNull(), 0).otherwise(F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / SHARE_ROWS)))
-    ordered = (
-        around.withColumn("salt", salt)
-        .repartition("key", "salt")
-        .sortWithinPartitions("key", "salt", "after", "doc_id")
-        .select("key", "doc_id", "place", "before", "after")
+    windows = repeated_windows(docs, LEAST_WORDS, LEAD, scratch)
+    spans = windows.join(spread(windows), "key").select(
+        "doc_id",
+        F.col("place").alias("start"),
+        (F.col("place") + LEAST_WORDS).alias("end"),
+        F.when(F.col("doc_id") == F.col("least"), F.col("most")).otherwise(F.col("least")).alias("partner_id"),
     )
-    matches = ordered.mapInArrow(_matches, "doc_id long, start long, end long, partner_id long")
-    result = scratch.table(merge_spans(matches, LEAST_WORDS, F.min("partner_id")))
-    scratch.drop(shared)
+    result = scratch.table(merge_spans(spans, LEAST_WORDS, F.min("partner_id")))
+    scratch.drop(windows)
     return result
 
 
