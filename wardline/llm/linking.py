@@ -8,13 +8,15 @@ sets matter. Links are found without writing out all pairs of a key's sets:
    keys with. The overlap with the leader is kept.
 2. Sets outside the largest component of a key are compared with a few sets inside it.
 3. Sets that are now in one component need no more comparing. For each key, only sets
-   outside its largest component are compared with all others. Blocks of the list are
-   skipped by size, by what the overlaps with a common leader allow, and by the number of
-   keys that two prefixes have in common.
+   outside its largest component are compared with all others. A key's list is kept in
+   blocks of like size, and a set only meets the blocks that can hold a similar one. In
+   those, pairs are skipped by their places, by what the overlaps with a common leader
+   allow, and by the number of keys that two prefixes have in common.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -139,7 +141,12 @@ def _common_keys(rows: DataFrame, percent: int, ordered: bool) -> DataFrame:
     ``ordered`` says that places follow one global order. What stands before a common key in
     one set can then only match what stands before it in the other, and so behind it.
     """
-    x, y = rows.where("component <> largest").alias("x"), rows.alias("y")
+    # Sizes of similar sets differ by less than one block's range, so they lie in neighbouring blocks.
+    blocks = F.floor(F.log(F.col("size").cast("double")) / math.log(100 / percent)).cast("int") if percent < 100 else F.lit(0)
+    listed = rows.withColumn("block", blocks)
+    beside = F.explode(F.array(*[F.col("block") + step for step in (-1, 0, 1)]))
+    x = listed.where("component <> largest").withColumn("block", beside).alias("x")
+    y = listed.alias("y")
     total = F.col("x.size") + F.col("y.size")
     least = F.ceil(percent * total / (100 + percent))
     most = F.least("x.overlap", "y.overlap") + F.least(
@@ -147,6 +154,7 @@ def _common_keys(rows: DataFrame, percent: int, ordered: bool) -> DataFrame:
     )
     met = (
         (F.col("x.key") == F.col("y.key"))
+        & (F.col("x.block") == F.col("y.block"))
         & (F.col("x.component") != F.col("y.component"))
         & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.node") > F.col("y.node")))
         & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))

@@ -8,6 +8,7 @@ of its documents; a leaf that must give more than it has repeats whole epochs fi
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,7 +22,6 @@ WEIGHTS = {
     "form": {"short": 0.2, "article": 0.5, "book": 0.3},
     "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15},
 }
-SHARE = 0.5
 MAX_EPOCHS = 4
 SEED = 17
 #: Ranges of the seeded order per leaf; only one of them per leaf is ever ranked row by row.
@@ -39,18 +39,21 @@ def leaf_budgets(
     names count the same. A node's budget goes to its children by weight; children that are
     full hand their rest to the others, and only what no child can take goes back up.
     """
-    budgets = {}
-
-    def room(path: tuple) -> float:
-        return sum(n * max_epochs for leaf, n in available.items() if leaf[: len(path)] == path)
+    budgets: dict[tuple, float] = {}
+    room: dict[tuple, float] = defaultdict(float)
+    below: dict[tuple, set[tuple]] = defaultdict(set)
+    for leaf, n in available.items():
+        for depth in range(len(leaf) + 1):
+            room[leaf[:depth]] += n * max_epochs
+            below[leaf[: depth - 1]].update([leaf[:depth]] if depth else [])
 
     def share(path: tuple, amount: float) -> None:
         if len(path) == len(weights):
             budgets[path] = amount
             return
         level = weights[len(path)]
-        children = sorted({leaf[: len(path) + 1] for leaf in available if leaf[: len(path)] == path}, key=str)
-        space = {c: room(c) for c in children}
+        children = sorted(below[path], key=str)
+        space = {c: room[c] for c in children}
         given = dict.fromkeys(children, 0.0)
         parts = dict.fromkeys(children, 1.0)
         if level:
@@ -71,27 +74,39 @@ def leaf_budgets(
         for c in children:
             share(c, given[c])
 
-    share((), min(total, room(())))
+    share((), min(total, room[()]))
     return budgets
 
 
+def whole_budget(available: Mapping[tuple, int], weights: Sequence[Mapping]) -> float:
+    """The least number of tokens that meets the weights and leaves no text out.
+
+    Branches that have less than their weight asks for are repeated instead. Names with
+    weight 0 are left out.
+    """
+    total = sum(available.values())
+    budgets = leaf_budgets(available, weights, total, 1e9)
+    return max((n * total / budgets[leaf] for leaf, n in available.items() if budgets[leaf] > 1e-6), default=0.0)
+
+
 def mix(
     docs: DataFrame,
     levels: Sequence[str],
     weights: Mapping[str, Mapping],
     tokens: str,
-    share: float = SHARE,
+    share: float | None = None,
     max_epochs: float = MAX_EPOCHS,
     seed: int = SEED,
 ) -> DataFrame:
     """Rows of ``docs`` chosen so that tokens follow the weights, with a column ``epochs``.
 
     ``levels`` are the columns that make up the tree, top first; ``tokens`` is the column
-    with a row's token count, where null counts as 0. The result holds about ``share`` of
-    all tokens. ``epochs`` tells how often to use a row: whole passes of its leaf, and one
-    more for the rows at the start of the leaf's seeded order. A leaf's last row is
-    used if at least half of it fits the budget. Null is a name of its own on each level. Rows without
-    tokens are never needed. The driver holds one number per leaf.
+    with a row's token count, where null counts as 0. The result holds about ``share`` times
+    all tokens; by default as many as it takes to use every text at least once. ``epochs``
+    tells how often to use a row: whole passes of its leaf, and one more for the rows at the
+    start of the leaf's seeded order. A leaf's last row is used if at least half of it fits
+    the budget. Null is a name of its own on each level. Rows without tokens are never
+    needed. An ``epochs`` column of ``docs`` is replaced. The driver holds one number per leaf.
     """
     scratch = Scratch(docs.sparkSession, "mix")
     names = [f"__level_{i}" for i in range(len(levels))]
@@ -106,7 +121,9 @@ def mix(
     ranges = scratch.table(keyed.groupBy(*names, "__range").agg(F.sum("__tokens").alias("n")))
     leaves = ranges.groupBy(*names).agg(F.sum("n").alias("n")).collect()
     available = {tuple(r)[:-1]: r.n for r in leaves if r.n}
-    budgets = leaf_budgets(available, [weights.get(c, {}) for c in levels], share * sum(available.values()), max_epochs)
+    tree = [weights.get(c, {}) for c in levels]
+    total = whole_budget(available, tree) if share is None else share * sum(available.values())
+    budgets = leaf_budgets(available, tree, total, max_epochs)
     rows = [(*leaf, int(b // available[leaf]), float(b % available[leaf])) for leaf, b in budgets.items()]
     schema = ", ".join([f"{n} string" for n in names] + ["__whole int", "__rest double"])
     plan = docs.sparkSession.createDataFrame(rows, schema)
@@ -114,16 +131,17 @@ def mix(
     before = F.sum("n").over(Window.partitionBy(*names).orderBy("__range")) - F.col("n")
     cut = (
         ranges.withColumn("__before", before)
-        .join(F.broadcast(plan), names)
+        .join(plan, names)
         .select(*names, "__range", "__before", "n", "__whole", "__rest")
     )
     # One range per leaf holds the cut; only its rows are put in order.
     edge = cut.where((F.col("__before") < F.col("__rest")) & (F.col("__before") + F.col("n") > F.col("__rest")))
     order = Window.partitionBy(*names).orderBy("__place", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     edge = edge.select(*names, F.col("__range").alias("__cut"), (F.col("__rest") - F.col("__before")).alias("__left"))
+    edge = scratch.table(edge)
     last = (
         keyed.select(*names, "__range", "__place", "doc_id", "__tokens")
-        .join(F.broadcast(edge), names)
+        .join(edge, names)
         .where("__range = __cut")
         .withColumn("__earlier", F.coalesce(F.sum("__tokens").over(order), F.lit(0)))
         .where("__earlier + __tokens / 2 < __left")
@@ -137,13 +155,13 @@ def mix(
     beyond |= F.coalesce(F.col("__range") == F.col("__cut"), F.lit(False)) & (
         F.col("__last").isNull() | (F.col("__place") > F.col("__last"))
     )
-    chosen = keyed.where("__tokens > 0").join(F.broadcast(plan), names)
+    chosen = keyed.where("__tokens > 0").join(plan, names)
     chosen = chosen.withColumn("__epochs", F.col("__whole") + (~beyond).cast("int")).where("__epochs > 0")
     return chosen.select(*[F.col(f"`{c}`") for c in docs.columns if c != "epochs"], F.col("__epochs").alias("epochs"))
 
 
 def with_form(docs: DataFrame) -> DataFrame:
-    """Add ``form`` by length and ``tokens``, the number of words, to documents."""
+    """Add ``form`` by length and ``tokens``, the number of words, to documents; columns of these names are replaced."""
     length = F.length(F.coalesce("text", F.lit("")))
     form = F.lit(FORMS[-1][0])
     for name, most in reversed(FORMS[:-1]):
@@ -152,9 +170,9 @@ def with_form(docs: DataFrame) -> DataFrame:
     return docs.withColumn("form", form).withColumn("tokens", words)
 
 
-def mix_documents(docs: DataFrame) -> DataFrame:
+def mix_documents(docs: DataFrame, share: float | None = None) -> DataFrame:
     """Documents mixed by form, language and source with the default weights."""
-    return mix(with_form(docs), ["form", "lang", "source"], WEIGHTS, "tokens")
+    return mix(with_form(docs), ["form", "lang", "source"], WEIGHTS, "tokens", share)
 
 
 def run_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

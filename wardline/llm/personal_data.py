@@ -9,7 +9,9 @@ characters it came from, so whatever is found afterwards maps back to the origin
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -44,8 +46,9 @@ _WORD = "|".join(sorted(_DIGIT, key=len, reverse=True))
 _SPELLED = re.compile(rf"(?i)\b(?:(plus)[\x20-]+)?((?:{_WORD}|[0-9])(?:[\x20,-]{{1,2}}(?:{_WORD}|[0-9]+)){{6,}})\b")
 _AT = re.compile(r"(?i)[\x20]*(?:[\[({<][\x20]*(?:at|@)[\x20]*[\])}>])[\x20]*")
 _DOT = re.compile(r"(?i)[\x20]*(?:[\[({<][\x20]*(?:dot|punkt|point|punto|\.)[\x20]*[\])}>])[\x20]*")
+#: A name starts where no chain of words and dots leads up to it, so each chain is read once.
 _SAID = re.compile(
-    r"(?i)(?<![\w.@])([a-z0-9_%+-]+(?:(?:\x20dot\x20|\.)[a-z0-9_%+-]+)*)(?:\x20at\x20|@)"
+    r"(?i)(?<![\w.@])(?<!\x20dot\x20)([a-z0-9_%+-]++(?:(?:\x20dot\x20|\.)[a-z0-9_%+-]++)*+)(?:\x20at\x20|@)"
     r"([a-z0-9-]+(?:(?:\x20dot\x20|\.)[a-z0-9-]+)*\x20dot\x20[a-z]{2,})\b"
 )
 _ODD_CHARACTER = re.compile("[­​-‍⁠﻿！-～" + "".join(LOOKALIKES) + "]")
@@ -82,7 +85,8 @@ def find_plain(text: str) -> list[tuple[int, int, int]]:
             found.append((start, 0, done))
         at = text.find("@", max(at + 1, done))
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m.group().split(".")):
+        parts = [p.lstrip("0") or "0" for p in m.group().split(".")]
+        if all(len(p) <= 3 and int(p) <= 255 for p in parts):
             found.append((m.start(), 1, m.end()))
     for m in _CARD.finditer(text):
         digits = m.group().replace(" ", "").replace("-", "")
@@ -136,7 +140,12 @@ def find_disguised(text: str) -> list[tuple[int, int, int]]:
 def find_personal_data(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
     """Plain identifiers, and the disguised ones that touch none of them."""
     plain = find_plain(text)
-    more = [x for x in find_disguised(text) if all(x[2] <= s or e <= x[0] for s, _, e in plain)]
+    starts, reach = [s for s, _, _ in plain], list(accumulate((e for _, _, e in plain), max))
+    more = []
+    for start, kind, end in find_disguised(text):
+        before = bisect_left(starts, end)
+        if not before or reach[before - 1] <= start:
+            more.append((start, kind, end))
     return plain, more
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm.bitmap import with_ids
+from wardline.llm.bitmap import bitmap, passes
 from wardline.llm.components import components
 from wardline.llm.kernels import HASH_BITS, WHITE, U, lists, mix, shingle_sets, slices, unpacked, words
 from wardline.llm.linking import links, shared_keys
@@ -49,7 +49,11 @@ def frequent_shingles(docs: DataFrame, size: int, share: float = FREQUENT_SHARE)
                         seen.add(sign)
                         found.append(own)
             if found:
-                value, n = np.unique(np.concatenate(found), return_counts=True)
+                value = np.concatenate(found)
+                found.clear()
+                value.sort()
+                first = np.flatnonzero(np.append(True, value[1:] != value[:-1]))
+                value, n = value[first], np.diff(np.append(first, len(value)))
                 often = n > max(8, share * batch.num_rows)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(value[often].view(np.int64)), pa.array(n[often])], ["key", "n"]
@@ -112,16 +116,18 @@ def _prefixes(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) ->
     )
 
 
-def _sets(docs: DataFrame, size: int, frequent: np.ndarray) -> DataFrame:
-    """(node, items): the whole set of every document, as keys."""
+def _sets(docs: DataFrame, nodes: DataFrame, size: int, frequent: np.ndarray) -> DataFrame:
+    """(node, items): the whole sets, as keys, of all ``nodes(node)`` and of some others."""
+    bits = docs.sparkSession.sparkContext.broadcast(bitmap(nodes, F.xxhash64("node")))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(passes(bits.value, batch.column(2).to_numpy())))
             for i, j, data, offset in slices(batch.column(1)):
                 key, first = _ordered_sets(data, offset, size, frequent)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(i, j - i), lists(key, first)], ["node", "items"])
 
-    return docs.select("doc_id", "text").mapInArrow(read, "node long, items array<long>")
+    return docs.select("doc_id", "text", F.xxhash64("doc_id")).mapInArrow(read, "node long, items array<long>")
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
@@ -152,7 +158,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
     )
 
     def read_sets(nodes: DataFrame) -> DataFrame:
-        return _sets(with_ids(docs, nodes.withColumnRenamed("node", "doc_id")), size, frequent)
+        return _sets(docs, nodes, size, frequent)
 
     equal = sets.where("n_shingles > 0").select("digest", "doc_id")
     copies = equal.join(first, "digest").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b")
