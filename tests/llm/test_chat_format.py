@@ -26,7 +26,7 @@ def test_best_branch_of_each_tree(spark):
     rows = [
         (1, 1, None, "user", "q", 0.0), (1, 2, 1, "assistant", "bad", 0.1), (1, 3, 1, "assistant", "good", 0.9),
         (1, 4, 3, "user", "thanks", 0.9), (2, 1, 9, "user", None, None), (2, 2, 2, "assistant", "self", 1.0),
-    ]
+    ]
     found = {(r.tree, r.leaf): read_turns(r.formatted) for r in format_trees(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert found == {
         ("1", 4): [("user", "q"), ("assistant", "good"), ("user", "thanks")],

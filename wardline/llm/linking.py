@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.llm.components import components
@@ -83,6 +83,7 @@ def links(
     percent: int,
     scratch: Scratch,
     prefixes: DataFrame | None = None,
+    sketches: DataFrame | None = None,
 ) -> DataFrame:
     """Edges ``(a, b)`` whose components are those of all links between the given sets.
 
@@ -91,6 +92,7 @@ def links(
     ``(node, items)`` for at least the nodes of a table. ``prefixes(node, length, last)``
     is given if the index holds the first ``length`` keys of each set in one global order,
     up to ``last``; pairs that have too few of them in common are then skipped unread.
+    ``sketches(node, total, sketch)``, with each set's size, rules out more pairs.
     """
     near = index.where(F.col("place") < STAR_PLACES)
     central = near.join(near.groupBy("key").agg(F.count("*").alias("n")), "key")
@@ -107,9 +109,12 @@ def links(
 
     rows = _mixed_lists(index, components(edges, scratch).join(known, "node", "full"))
     inside = rows.where("component = largest").groupBy("key")
-    picks = inside.agg(F.max_by("node", F.xxhash64("node", "key")).alias("pick"), F.count("*").alias("n"))
-    picks = picks.where(F.col("n") > 2 * PICKS).select("key", "pick")
-    picked = rows.where("component <> largest").join(picks, "key").select("node", "pick").distinct()
+    member = F.struct("node", "size", "place", "leader", "overlap")
+    picks = inside.agg(F.max_by(member, F.xxhash64("node", "key")).alias("pick"), F.count("*").alias("n"))
+    picks = picks.where(F.col("n") > 2 * PICKS).select("key", "pick.*").alias("y")
+    outside = rows.where("component <> largest").alias("x")
+    picked = outside.join(picks, (F.col("x.key") == F.col("y.key")) & _may_link(percent, prefixes is not None))
+    picked = picked.select("x.node", F.col("y.node").alias("pick")).distinct()
     turn = Window.partitionBy("node").orderBy(F.xxhash64("node", "pick"))
     picked = picked.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= PICKS)
     picked = scratch.table(picked.select(F.col("node").alias("a"), F.col("pick").alias("b")))
@@ -130,39 +135,60 @@ def links(
         size = F.when(shorter, F.col("size_a")).otherwise(F.col("size_b"))
         length = F.when(shorter, F.col("length_a")).otherwise(F.col("length_b"))
         rest = rest.where(length - F.col("n") <= size - least)
-    rest = scratch.table(rest.select("a", "b"))
+    rest = rest.select("a", "b")
+    rest = scratch.table(rest if sketches is None else _may_overlap(rest, sketches, percent))
     return edges.union(compare(rest, read_sets(_ends(rest)), percent).where("linked").select("a", "b"))
 
 
-def _common_keys(rows: DataFrame, percent: int, ordered: bool) -> DataFrame:
-    """``(a, b, size_a, size_b)`` for every key that two sets of different components share,
-    but for pairs whose sizes, leaders or places rule out a link.
+def _may_link(percent: int, ordered: bool) -> Column:
+    """False for index rows ``x`` and ``y`` of one key whose sizes, leaders or places rule out a link.
 
     ``ordered`` says that places follow one global order. What stands before a common key in
     one set can then only match what stands before it in the other, and so behind it.
     """
+    least = F.ceil(percent * (F.col("x.size") + F.col("y.size")) / (100 + percent))
+    most = F.least("x.overlap", "y.overlap") + F.least(
+        F.col("x.size") - F.col("x.overlap"), F.col("y.size") - F.col("y.overlap")
+    )
+    possible = 100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size")
+    possible &= ~F.coalesce((F.col("x.leader") == F.col("y.leader")) & (most < least), F.lit(False))
+    if ordered:
+        behind = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
+        possible &= F.least("x.place", "y.place") + behind >= least
+    return possible
+
+
+def _may_overlap(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """``pairs(a, b)`` without those whose sketches differ too much for a link.
+
+    A sketch tells for each of its bits whether an odd number of the set's items fall on it.
+    Each bit in which two sketches differ takes an item that only one of the sets has.
+    """
+    both = pairs
+    for side in "ab":
+        both = both.join(sketches.toDF(side, f"total_{side}", f"sketch_{side}"), side)
+    apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, more: n + more)
+    total = F.col("total_a") + F.col("total_b")
+    # Of the union, at most what isn't apart can be common: 100 * overlap >= percent * union.
+    return both.where(100 * (total - apart) >= percent * (total + apart)).select(*pairs.columns)
+
+
+def _common_keys(rows: DataFrame, percent: int, ordered: bool) -> DataFrame:
+    """``(a, b, size_a, size_b)`` for every key that two sets of different components share,
+    but for pairs that can't link."""
     # Sizes of similar sets differ by less than one block's range, so they lie in neighbouring blocks.
     blocks = F.floor(F.log(F.col("size").cast("double")) / math.log(100 / percent)).cast("int") if percent < 100 else F.lit(0)
     listed = rows.withColumn("block", blocks)
     beside = F.explode(F.array(*[F.col("block") + step for step in (-1, 0, 1)]))
     x = listed.where("component <> largest").withColumn("block", beside).alias("x")
     y = listed.alias("y")
-    total = F.col("x.size") + F.col("y.size")
-    least = F.ceil(percent * total / (100 + percent))
-    most = F.least("x.overlap", "y.overlap") + F.least(
-        F.col("x.size") - F.col("x.overlap"), F.col("y.size") - F.col("y.overlap")
-    )
     met = (
         (F.col("x.key") == F.col("y.key"))
         & (F.col("x.block") == F.col("y.block"))
         & (F.col("x.component") != F.col("y.component"))
         & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.node") > F.col("y.node")))
-        & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))
-        & ~F.coalesce((F.col("x.leader") == F.col("y.leader")) & (most < least), F.lit(False))
+        & _may_link(percent, ordered)
     )
-    if ordered:
-        behind = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
-        met &= F.least("x.place", "y.place") + behind >= least
     a_first = F.col("x.node") > F.col("y.node")
     return x.join(y, met).select(
         F.greatest("x.node", "y.node").alias("a"),

@@ -30,7 +30,7 @@ LOOKALIKES = {
     "а": "a", "е": "e", "о": "o", "р": "p", "с": "c", "у": "y", "х": "x", "і": "i", "ј": "j", "ѕ": "s",
     "А": "A", "В": "B", "Е": "E", "К": "K", "М": "M", "Н": "H", "О": "O", "Р": "P", "С": "C", "Т": "T", "Х": "X",
     "ο": "o", "α": "a", "ν": "v", "Ο": "O", "Α": "A", "Β": "B", "Ε": "E", "。": ".", "․": ".", "‐": "-", "‑": "-", "–": "-",
-}
+}
 #: Number words for 0 to 9 in English, German, French and Spanish.
 DIGIT_WORDS = (
     "zero one two three four five six seven eight nine",

@@ -26,6 +26,7 @@ from wardline.llm.scratch import Scratch
 FREQUENT_SHARE = 1 / 1000
 #: Keys from here on are those of frequent shingles.
 FREQUENT_KEY = 1 << (HASH_BITS - 1)
+SKETCH_BITS = 2048
 
 
 def frequent_shingles(docs: DataFrame, size: int, share: float = FREQUENT_SHARE) -> np.ndarray:
@@ -83,9 +84,22 @@ def _ordered_sets(data: np.ndarray, offset: np.ndarray, size: int, frequent: np.
     return key.view(np.int64), np.searchsorted(row, np.arange(len(offset)))
 
 
+def _sketches(key: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A row of ``SKETCH_BITS`` for each set: the parity of the number of its keys on each bit."""
+    sketches = np.zeros((len(first) - 1, SKETCH_BITS // 64), dtype=np.int64)
+    bit = (mix(key.view(np.uint64)) & U(SKETCH_BITS - 1)).astype(np.int64)
+    row = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    for r in range(0, len(sketches), 128):
+        end = min(r + 128, len(sketches))
+        own = slice(first[r], first[end])
+        odd = np.bincount((row[own] - r) * SKETCH_BITS + bit[own], minlength=(end - r) * SKETCH_BITS).astype(np.uint8) & 1
+        sketches[r:end] = np.packbits(odd).view(np.int64).reshape(end - r, -1)
+    return sketches
+
+
 def _prefixes(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """(doc_id, n_shingles, digest, prefix); the prefix is empty if the task had an equal set
-    before or the row has no doc_id."""
+    """(doc_id, n_shingles, digest, prefix, sketch); the last two are empty if the task had an
+    equal set before or the row has no doc_id."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
@@ -106,13 +120,18 @@ def _prefixes(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) ->
                         seen.add(d)
                 ends = np.concatenate([[0], np.cumsum(length)])
                 at = np.arange(ends[-1]) - np.repeat(ends[:-1] - first[:-1], length)
+                sketches = _sketches(key, first)[length > 0]
+                places = np.append(0, np.cumsum(length > 0)) * sketches.shape[1]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(i, j - i), pa.array(count), pa.array(digests, pa.binary()), lists(key[at], ends)],
-                    ["doc_id", "n_shingles", "digest", "prefix"],
+                    [
+                        batch.column(0).slice(i, j - i), pa.array(count), pa.array(digests, pa.binary()),
+                        lists(key[at], ends), lists(sketches.ravel(), places),
+                    ],
+                    ["doc_id", "n_shingles", "digest", "prefix", "sketch"],
                 )
 
     return docs.select("doc_id", "text").mapInArrow(
-        read, "doc_id long, n_shingles long, digest binary, prefix array<long>"
+        read, "doc_id long, n_shingles long, digest binary, prefix array<long>, sketch array<long>"
     )
 
 
@@ -157,12 +176,14 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
         F.col("doc_id").alias("node"), F.size("prefix").alias("length"), F.element_at("prefix", -1).alias("last")
     )
 
+    sketches = chosen.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("total"), "sketch")
+
     def read_sets(nodes: DataFrame) -> DataFrame:
         return _sets(docs, nodes, size, frequent)
 
     equal = sets.where("n_shingles > 0").select("digest", "doc_id")
     copies = equal.join(first, "digest").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b")
-    found = components(links(index, read_sets, percent, scratch, prefixes).union(copies), scratch)
+    found = components(links(index, read_sets, percent, scratch, prefixes, sketches).union(copies), scratch)
     result = scratch.table(
         sets.select("doc_id", "n_shingles")
         .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
