@@ -66,7 +66,7 @@ def duck(scale: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm_value(v):
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float):
         if math.isnan(v):

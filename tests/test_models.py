@@ -72,8 +72,8 @@ def test_one_hot_unseen_value_gives_zeros(spark):
 
 
 def test_split_quotas_largest_remainder():
-    # A remainder tie (30.5 vs 338.5) goes to the positive class.
-    assert features.split_quotas(1476, 122) == {1: 31, 0: 338}
+    # On a remainder tie (30.5 vs 338.5) the test part gets the further negative.
+    assert features.split_quotas(1476, 122) == {1: 30, 0: 339}
     q = features.split_quotas(10, 3)
     assert q[0] + q[1] == 3
 

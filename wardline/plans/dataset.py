@@ -31,7 +31,7 @@ from wardline.operators.cohort import (
 )
 from wardline.operators.timeline import admission_timeline
 from wardline.schema import DATASET_COLUMNS
-from wardline.session import run_dir, use_utc
+from wardline.session import table_dir, use_utc
 from wardline.sources.raw import read_raw_tables
 
 log = logging.getLogger(__name__)
@@ -90,12 +90,12 @@ def summarize(dataset: DataFrame) -> dict:
 def build_readmission_dataset(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Job: read the raw tables, build the dataset, write it and report its size.
 
-    The table is written to ``out_path`` (default: a new folder under the
+    The table is written to ``out_path`` (default: this job's folder under the
     shared checkpoint folder), replacing any earlier version, and the written
     table is returned.
     """
     use_utc(spark)
-    path = out_path or run_dir(spark, "readmission-dataset")
+    path = out_path or table_dir(spark, "readmission-dataset", data_dir)
     write_dataset(load_dataset(spark, data_dir), path)
     written = spark.read.parquet(path)
     stats = summarize(written)

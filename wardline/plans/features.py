@@ -58,7 +58,8 @@ def complete_rows(df: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES) -> D
 def split_quotas(n: int, positives: int, test_fraction: float = 0.25) -> dict[int, int]:
     """Test rows per class: ``ceil(test_fraction * n)`` shared by largest remainder.
 
-    Exact rational arithmetic; a remainder tie goes to the positive class.
+    Exact rational arithmetic; on a tie of remainders the test part
+    gets the further negative.
     """
     if n == 0:
         return {0: 0, 1: 0}
@@ -68,7 +69,7 @@ def split_quotas(n: int, positives: int, test_fraction: float = 0.25) -> dict[in
     quota = {c: math.floor(v) for c, v in share.items()}
     if quota[0] + quota[1] < test:
         rem = {c: share[c] - quota[c] for c in share}
-        quota[1 if rem[1] >= rem[0] else 0] += 1
+        quota[1 if rem[1] > rem[0] else 0] += 1
     return quota
 
 

@@ -28,7 +28,7 @@ from wardline.plans import explorer, summaries, validate
 from wardline.plans.dataset import READMISSION_DATASET_SQL, build_readmission_dataset, load_dataset
 from wardline.plans.features import fill_unknown, select_features
 from wardline.schema import DATASET_COLUMNS, DATASET_DDL, RAW_COLUMNS
-from wardline.session import run_dir, use_utc
+from wardline.session import run_dir, table_dir, use_utc
 from wardline.sources import files
 from wardline.sources.raw import load_table, read_raw, read_raw_tables
 
@@ -435,7 +435,7 @@ FROM ds ORDER BY admit_time NULLS LAST, encounter_id LIMIT 500
 
 def run_dataset_ordered_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset numbered in admission order and written as CSV in that order."""
-    return explorer.ordered_export(load_dataset(spark, data_dir), run_dir(spark, "dataset-ordered-csv"))
+    return explorer.ordered_export(load_dataset(spark, data_dir), table_dir(spark, "dataset-ordered-csv", data_dir))
 
 
 DATASET_ORDERED_EXPORT_SQL = with_dataset(f"""
@@ -447,7 +447,7 @@ FROM ds
 
 def run_dataset_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dataset as CSV (header, overwrite) and read it back with the declared schema."""
-    path = run_dir(spark, "dataset-csv")
+    path = table_dir(spark, "dataset-csv", data_dir)
     files.write_csv(load_dataset(spark, data_dir), path)
     return files.read_csv(spark, path, DATASET_DDL)
 

@@ -29,7 +29,7 @@ from wardline.session import written
 REPORT_LABELS = ["0", "1", "accuracy", "macro avg", "weighted avg"]
 
 
-def _score_buckets(df: DataFrame, score: str, buckets: int) -> DataFrame:
+def score_buckets(df: DataFrame, score: str, buckets: int) -> DataFrame:
     """Add ``__bucket``: non-decreasing as the score falls (score-range buckets)."""
     probs = [i / buckets for i in range(1, buckets)]
     cuts = df.agg(F.percentile_approx(score, probs, 10 * buckets).alias("q")).first()["q"] or []
@@ -60,7 +60,7 @@ def score_curve(
     )
     # Read three times below: for the bucket limits, the running counts and their offsets.
     per_score = written(per_score, "score-counts")
-    with_bucket = _score_buckets(per_score, "__s", buckets)
+    with_bucket = score_buckets(per_score, "__s", buckets)
     key = by if by else ["__all"]
     if not by:
         with_bucket = with_bucket.withColumn("__all", F.lit(0))

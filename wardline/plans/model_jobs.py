@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from wardline.plans import explain, fairness
 from wardline.plans import features as feat
-from wardline.plans import models
+from wardline.plans import metrics, models
 from wardline.plans.dataset import load_dataset
 from wardline.schema import KEY, LABEL
-from wardline.session import run_dir
+from wardline.session import run_dir, table_dir
 from wardline.sources import files
 
 log = logging.getLogger(__name__)
@@ -65,7 +65,7 @@ def run_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _saved_logistic(spark: SparkSession, data_dir: str):
     rows, spec, model = _logistic_on_all(spark, data_dir)
-    path = os.path.join(run_dir(spark, "logistic-model"), "model")
+    path = os.path.join(table_dir(spark, "logistic-model", data_dir), "model")
     files.save_model(model, path, spec)
     return rows, model, path
 
@@ -109,6 +109,26 @@ def run_model_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.read_metrics(spark, run)
 
 
+def run_holdout_classification_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 per class of both models on the saved hold-out, also printed."""
+    run, holdout = _holdout(spark, data_dir)
+    precision = {r.model: r.pr_auc for r in models.read_metrics(spark, run).collect()}
+    reports = []
+    for model, score in ((models.LOGISTIC, "score_logistic"), (models.BOOSTED, "score_boosted")):
+        report = metrics.classification_report(holdout, LABEL, score).collect()
+        support = {r.label: r.support for r in report}
+        print(f"{model}\n{'':14}precision    recall  f1-score   support")
+        for r in report:
+            ratios = ["" if x is None else f"{x:.3f}" for x in (r.precision, r.recall, r.f1_score)]
+            print(f"{r.label:14}" + "".join(f"{x:>9} " for x in ratios) + f"{r.support:>9}")
+        if support["accuracy"]:
+            print(f"average precision {precision[model] or 0:.3f}, baseline {support['1'] / support['accuracy']:.3f}")
+        reports += [(model, *r) for r in report]
+    return spark.createDataFrame(
+        reports, "model string, label string, precision double, recall double, f1_score double, support bigint"
+    )
+
+
 def run_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted-tree probabilities of the hold-out rows."""
     _, holdout = _holdout(spark, data_dir)

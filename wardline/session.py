@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +44,14 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def table_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The folder under the shared folder where job ``name`` keeps its table for the input ``data_dir``.
+
+    It is the same on every run, so that a new version replaces the earlier one.
+    """
+    return f"{shared_dir(spark)}/{name}-{zlib.crc32(data_dir.rstrip('/').encode()):08x}"
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared folder and return it as read back.
 
