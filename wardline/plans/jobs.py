@@ -25,10 +25,10 @@ from wardline.operators.timeline import admission_timeline
 from wardline.operators.episodes import care_episodes, readmission_chains
 from wardline.operators.search import search_rows
 from wardline.plans import explorer, summaries, validate
-from wardline.plans.dataset import READMISSION_DATASET_SQL, build_readmission_dataset, load_dataset
+from wardline.plans.dataset import READMISSION_DATASET_SQL, build_readmission_dataset, load_dataset, readmission_dataset
 from wardline.plans.features import fill_unknown, select_features
 from wardline.schema import DATASET_COLUMNS, DATASET_DDL, RAW_COLUMNS
-from wardline.session import run_dir, table_dir, use_utc
+from wardline.session import run_dir, table_dir, use_utc, written
 from wardline.sources import files
 from wardline.sources.raw import load_table, read_raw, read_raw_tables
 
@@ -452,6 +452,14 @@ def run_dataset_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.read_csv(spark, path, DATASET_DDL)
 
 
+def run_readmission_dataset_from_csv(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Build the dataset from the CSV exports in ``export_dir`` and write it as CSV in place of the old one."""
+    use_utc(spark)
+    dataset = written(readmission_dataset(read_raw_tables(spark, export_dir, fmt="csv")), "dataset-from-csv")
+    files.write_csv(dataset, table_dir(spark, "dataset-from-csv", export_dir))
+    return dataset
+
+
 def run_raw_tables_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations per (table, rule); encounter violations are quarantined with the rule name."""
     use_utc(spark)

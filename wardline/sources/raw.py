@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.schema import RAW_COLUMNS
+from wardline.sources.exports import read_export
 
 
 class MissingColumnError(ValueError):
@@ -28,7 +29,7 @@ def load_table(spark: SparkSession, data_dir: str, name: str, fmt: str | None =
         fmt = "csv" if only_csv else "parquet"
     path = table_path(data_dir, name, fmt)
     if fmt == "csv":
-        return spark.read.csv(path, header=True, escape='"', multiLine=True, inferSchema=False)
+        return read_export(spark, path)
     return spark.read.format(fmt).load(path)
 
 
