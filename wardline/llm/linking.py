@@ -107,7 +107,7 @@ def links(
     edges = first.where("linked").select("a", "b")
     known = first.select(F.col("a").alias("node"), F.col("b").alias("leader"), "overlap")
 
-    rows = _mixed_lists(index, components(edges, scratch).join(known, "node", "full"))
+    rows = scratch.table(_mixed_lists(index, components(edges, scratch).join(known, "node", "full")))
     inside = rows.where("component = largest").groupBy("key")
     member = F.struct("node", "size", "place", "leader", "overlap")
     picks = inside.agg(F.max_by(member, F.xxhash64("node", "key")).alias("pick"), F.count("*").alias("n"))
@@ -120,6 +120,7 @@ def links(
     picked = scratch.table(picked.select(F.col("node").alias("a"), F.col("pick").alias("b")))
     second = scratch.table(compare(picked, read_sets(_ends(picked)), percent).where("linked").select("a", "b"))
     edges = edges.union(second)
+    scratch.drop(rows)
 
     rows = scratch.table(_mixed_lists(index, components(edges, scratch).join(known, "node", "full")))
     rest = _common_keys(rows, percent, prefixes is not None)
@@ -135,8 +136,20 @@ def links(
         size = F.when(shorter, F.col("size_a")).otherwise(F.col("size_b"))
         length = F.when(shorter, F.col("length_a")).otherwise(F.col("length_b"))
         rest = rest.where(length - F.col("n") <= size - least)
-    rest = rest.select("a", "b")
+    rest = rest.select("a", "b", "n")
     rest = scratch.table(rest if sketches is None else _may_overlap(rest, sketches, percent))
+
+    # A set first meets the one it shares most keys with. If they link, their components need no other pair.
+    best = rest.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
+    best = best.union(rest.groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a")).select("a", "b")).distinct()
+    best = scratch.table(best)
+    third = scratch.table(compare(best, read_sets(_ends(best)), percent).where("linked").select("a", "b"))
+    edges = edges.union(third)
+    merged = scratch.table(components(edges, scratch))
+    for side in "ab":
+        rest = rest.join(merged.toDF(side, f"in_{side}"), side, "left")
+    apart = F.coalesce("in_a", "a") != F.coalesce("in_b", "b")
+    rest = scratch.table(rest.where(apart).select("a", "b").join(best, ["a", "b"], "left_anti"))
     return edges.union(compare(rest, read_sets(_ends(rest)), percent).where("linked").select("a", "b"))
 
 
