@@ -18,8 +18,13 @@ from wardline.llm.toxicity import THRESHOLD, fit_on_folder, toxicity
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the rejected doc_ids; rows whose doc_id is null stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rejected doc_ids; rows whose doc_id is null stay.
+
+    The rejected ids are written on their own: Spark then knows their size, and leaves the
+    texts in place where the ids are few.
+    """
+    ids = Scratch(docs.sparkSession, "rejected").table(rejected.select("doc_id").distinct())
+    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
