@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wardline.llm.personal_data import span_columns
 from wardline.llm.scratch import Scratch
+from wardline.session import table_dir
 
 KINDS = ("assign", "access", "hex")
 #: Credentials that are known by their own form: key files, platform tokens, signed web
@@ -38,6 +39,7 @@ _FORMS = [
 ]
 
 _FOUND = "array<struct<kind: string, start: long, end: long>>"
+_LEDGER = f"blob string, findings {_FOUND}, rule_version string"
 
 
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
@@ -81,10 +83,29 @@ def scan_versions(
     return blobs.select("path", "blob").join(every, "blob").select("path", "blob", "findings"), added
 
 
+def scan_with_ledger(versions: DataFrame, ledger_dir: str, rule_version: str = RULE_VERSION) -> DataFrame:
+    """Findings per version as in ``scan_versions``, with the ledger kept in ``ledger_dir``.
+
+    Contents that the ledger has for these rules are not scanned again; the others are added
+    to it. The folder is made on first use. Runs at the same time may add a content twice,
+    which does no harm. Old rule versions stay in folders of their own, which are not read.
+    """
+    spark = versions.sparkSession
+    spark.createDataFrame([], _LEDGER).write.mode("ignore").partitionBy("rule_version").parquet(ledger_dir)
+    found, added = scan_versions(versions, spark.read.schema(_LEDGER).parquet(ledger_dir), rule_version)
+    if not added.isEmpty():
+        added.write.mode("append").partitionBy("rule_version").parquet(ledger_dir)
+    return found
+
+
 def run_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets in every text of the ``documents`` table; each document is a path."""
+    """Secrets in every text of the ``documents`` table; each document is a path.
+
+    The ledger stays in the shared folder, so the next run scans only what has changed.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    found, _ = scan_versions(docs.select(F.col("doc_id").alias("path"), "text"))
+    ledger_dir = table_dir(spark, "secret-ledger", data_dir)
+    found = scan_with_ledger(docs.select(F.col("doc_id").alias("path"), "text"), ledger_dir)
     found = found.select(
         F.col("path").alias("doc_id"),
         F.filter("findings", lambda x: x.kind.isin(*KINDS)).alias("base"),
