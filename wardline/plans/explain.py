@@ -2,7 +2,7 @@
 
 The fitted trees are read back as a node table from the saved model (one row
 per node: tree, prediction, weighted cover, gain, children and split), so the
-explanations work on any saved MLlib boosted-tree pipeline.
+explanations work on saved pipelines with the library's own boosted trees or MLlib's.
 
 TreeSHAP (path-dependent, no background data; Lundberg, Erion and Lee 2018).
 For a leaf of value ``v`` whose path tests ``d`` distinct features, let
@@ -16,8 +16,9 @@ With ``d <= depth`` there are at most ``2**d`` patterns of ``o`` per leaf, so
 each leaf's contributions are tabulated once on the driver (the table is
 bounded by the model's size, not the data's) and broadcast; executors only
 classify rows into patterns with NumPy, batch by batch, inside
-``mapInPandas``. Leaf values are scaled by twice the tree weight, so the
-values are in log-odds: base value + sum of SHAP values = logit(probability).
+``mapInPandas``. The values are in log-odds: base value + sum of SHAP values =
+logit(probability). For MLlib's trees, leaf values are therefore scaled by twice
+the tree weight.
 """
 
 from __future__ import annotations
@@ -33,11 +34,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from wardline.plans.boosting import saved_trees
+
 NODE_COLUMNS = ["treeID", "id", "prediction", "cover", "gain", "leftChild", "rightChild", "featureIndex", "threshold"]
 
 
 def tree_nodes(spark: SparkSession, model_path: str) -> DataFrame:
-    """The node table of a saved boosted-tree pipeline (or bare model folder)."""
+    """The node table of a saved boosted-tree pipeline (or bare folder of an MLlib model).
+
+    A row goes left if its feature is at most the threshold.
+    """
+    try:
+        return _second_order_nodes(saved_trees(spark, model_path))
+    except AnalysisException:
+        pass  # no such trees in the folder, so they are MLlib's
     for pattern in (f"{model_path}/stages/*/data", f"{model_path}/data"):
         try:
             raw = spark.read.parquet(pattern)
@@ -60,6 +70,20 @@ def tree_nodes(spark: SparkSession, model_path: str) -> DataFrame:
     )
 
 
+def _second_order_nodes(trees: DataFrame) -> DataFrame:
+    """The library's own trees as a node table; the result is as small as the model."""
+    rows = []
+    for t in trees.collect():
+        if t.position is None:
+            rows.append((t.tree, t.node - 1, t.value, t.cover, 0.0, -1, -1, -1, None))
+        else:
+            # "Below the threshold" is "at most the number before it".
+            last = float(np.nextafter(t.threshold, -np.inf))
+            rows.append((t.tree, t.node - 1, 0.0, t.cover, t.gain / t.cover, 2 * t.node - 1, 2 * t.node, t.position, last))
+    types = ["int", "int", "double", "double", "double", "int", "int", "int", "double"]
+    return trees.sparkSession.createDataFrame(rows, ", ".join(map(" ".join, zip(NODE_COLUMNS, types))))
+
+
 def tree_weights(spark: SparkSession, model_path: str) -> DataFrame:
     """(treeID, weight) of a saved boosted-tree pipeline."""
     for pattern in (f"{model_path}/stages/*/treesMetadata", f"{model_path}/treesMetadata"):
@@ -166,15 +190,18 @@ def shap_values(
     spark: SparkSession,
     rows: DataFrame,
     nodes: DataFrame,
-    weights: DataFrame,
+    weights: DataFrame | None,
     names: Sequence[str],
     features_col: str = "features",
     key: str = "encounter_id",
     scale: float = 2.0,
 ) -> DataFrame:
-    """One row per (key, feature): SHAP value in log-odds and the common base value."""
+    """One row per (key, feature): SHAP value in log-odds and the common base value.
+
+    Without ``weights`` every tree counts once; ``scale`` is 2 for MLlib's trees, else 1.
+    """
     node_rows = [r.asDict() for r in nodes.collect()]
-    weight_map = {int(r["treeID"]): float(r["weight"]) for r in weights.collect()}
+    weight_map = {int(r["treeID"]): float(r["weight"]) for r in weights.collect()} if weights is not None else {}
     leaves, base = leaf_tables(node_rows, weight_map, scale)
     shared = spark.sparkContext.broadcast((leaves, base, list(names)))
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from wardline.plans import explain, fairness
 from wardline.plans import features as feat
 from wardline.plans import metrics, models
+from wardline.plans.boosting import saved_trees
 from wardline.plans.dataset import load_dataset
 from wardline.schema import KEY, LABEL
 from wardline.session import run_dir, table_dir
@@ -135,6 +136,23 @@ def run_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout.select(KEY, LABEL, F.col("score_boosted").alias("probability"))
 
 
+def run_boosted_trees_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the boosted trees on all complete rows, save them and return them node by node.
+
+    Column by column: tree (from 1); node (root 1, children 2i and 2i + 1); the feature that a
+    split tests and the threshold below which rows go left; its gain; the node's cover; and a
+    leaf's value, which adds to the log-odds. Features are encoded as the saved preprocessing
+    does. If all rows have the same label, there is nothing to learn and no node.
+    """
+    rows = models.model_rows(load_dataset(spark, data_dir))
+    spec = feat.fit_feature_spec(rows)
+    path = os.path.join(table_dir(spark, "boosted-trees", data_dir), "model")
+    files.save_model(models.fit_boosted(rows, spec), path, spec)
+    # The names are as few as the encoded features.
+    name = F.get(F.array(*[F.lit(n) for n in spec.names]), F.col("position")).alias("feature")
+    return saved_trees(spark, path).select("tree", "node", name, "threshold", "gain", "cover", "value")
+
+
 def run_group_audit_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group audit of the boosted model's saved hold-out scores."""
     _, holdout = _holdout(spark, data_dir)
@@ -176,8 +194,9 @@ def _shap(spark: SparkSession, data_dir: str):
         spark,
         encoded,
         explain.tree_nodes(spark, run.boosted_path),
-        explain.tree_weights(spark, run.boosted_path),
+        None,
         spec.names,
+        scale=1.0,
     )
     return run, spec, values
 

@@ -1,16 +1,14 @@
 """Readmission models: class-weighted logistic regression and boosted trees.
 
-Both are MLlib estimators behind the shared preprocessing of
-:mod:`wardline.plans.features`, saved together as one ``PipelineModel``.
-Training is distributed by MLlib; only model parameters and a handful of
-statistics reach the driver.
+Both stand behind the shared preprocessing of :mod:`wardline.plans.features` and
+are saved with it as one ``PipelineModel``. Training is distributed; only model
+parameters and statistics of bounded size reach the driver.
 
 * Logistic: L2 with ``C = 1`` and an unpenalised intercept. MLlib minimises
   ``(1 / sum w) * sum(w * logloss) + regParam / 2 * |beta|^2``, so
   ``regParam = 1 / sum w`` gives ``0.5 |beta|^2 + sum(w * logloss)``.
-* Boosted trees: MLlib's gradient-boosted trees (``maxIter`` trees of depth at
-  most ``maxDepth``, learning rate ``stepSize``) with positives weighted
-  negatives / positives. Its probability is ``sigmoid(2 * margin)``.
+* Boosted trees: grown on gradients and curvature by :mod:`wardline.plans.boosting`,
+  with positives weighted negatives / positives.
 """
 
 from __future__ import annotations
@@ -19,13 +17,14 @@ import os
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.clinical import threshold_predict
 from wardline.plans import features as feat
+from wardline.plans.boosting import fit_trees
 from wardline.schema import KEY, LABEL
 from wardline.session import run_dir, shared_dir
 from wardline.sources import files
@@ -72,38 +71,15 @@ def fit_boosted(
     trees: int = 300,
     depth: int = 4,
     rate: float = 0.05,
-    seed: int = 42,
 ) -> PipelineModel:
-    """Boosted trees with positive-ratio weights behind the feature pipeline.
-
-    The encoded training set is persisted for the iterative fit and released
-    afterwards; MLlib checkpoints its intermediate state every 10 trees to the
-    shared checkpoint folder.
-    """
+    """Boosted trees with positive-ratio weights behind the feature pipeline."""
     spec = spec or feat.fit_feature_spec(train)
     prep = feat.feature_pipeline(spec)
     weights = feat.class_weights(train, label, "ratio")
     encoded = prep.transform(train.withColumn("__w", feat.weight_column(label, weights))).select(
-        "features", F.col(label).cast("double").alias("__label"), "__w"
+        "features", F.col(label).alias("label"), F.col("__w").alias("weight")
     )
-    shared_dir(train.sparkSession)
-    encoded = encoded.persist()
-    try:
-        gbt = GBTClassifier(
-            featuresCol="features",
-            labelCol="__label",
-            weightCol="__w",
-            maxIter=trees,
-            maxDepth=depth,
-            stepSize=rate,
-            seed=seed,
-            checkpointInterval=10,
-            cacheNodeIds=True,
-        )
-        fitted = gbt.fit(encoded)
-    finally:
-        encoded.unpersist()
-    return PipelineModel(stages=[*prep.stages, fitted])
+    return PipelineModel(stages=[*prep.stages, fit_trees(encoded, trees, depth, rate)])
 
 
 def probability(model: PipelineModel, df: DataFrame, keep: list[str] | tuple[str, ...] = (KEY,)) -> DataFrame:
@@ -125,10 +101,6 @@ def logistic_coefficients(model: PipelineModel, names: list[str], spark: SparkSe
     return spark.createDataFrame(rows, "feature string, coefficient double")
 
 
-def boosted_stage(model: PipelineModel) -> GBTClassificationModel:
-    return model.stages[-1]
-
-
 @dataclass
 class TrainingRun:
     """Where one training run saved its outputs."""
@@ -165,7 +137,7 @@ def train_models(spark: SparkSession, dataset: DataFrame, root: str, trees: int
         test = split.where(F.col("split") == "test").drop("split")
         spec = feat.fit_feature_spec(train)
         logistic = fit_logistic(train, spec)
-        boosted = fit_boosted(train, spec, trees=trees, seed=seed)
+        boosted = fit_boosted(train, spec, trees=trees)
         paths = {name: os.path.join(root, name) for name in ("logistic", "boosted", "holdout", "metrics.json")}
         files.save_model(logistic, paths["logistic"], spec)
         files.save_model(boosted, paths["boosted"], spec)
@@ -195,11 +167,11 @@ def train_models(spark: SparkSession, dataset: DataFrame, root: str, trees: int
 
 
 def training_run(spark: SparkSession, data_dir: str, trees: int = 300, seed: int = 42) -> TrainingRun:
-    """The training run for ``data_dir``: fitted once per session and set of input files."""
+    """The training run for ``data_dir``: fitted once per session and version of the input files."""
     from wardline.plans.dataset import load_dataset
 
     dataset = load_dataset(spark, data_dir)
-    key = (tuple(sorted(dataset.inputFiles())), shared_dir(spark), trees, seed)
+    key = (_versions(spark, dataset.inputFiles()), shared_dir(spark), trees, seed)
     run = _RUNS.get(key)
     if run is None or not _exists(spark, run.metrics_path):
         run = train_models(spark, dataset, run_dir(spark, "training"), trees, seed)
@@ -207,6 +179,17 @@ def training_run(spark: SparkSession, data_dir: str, trees: int = 300, seed: int
     return run
 
 
+def _versions(spark: SparkSession, names: list[str]) -> tuple:
+    """Name, size and time of each file, so that a rewritten table counts as another one."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for name in sorted(names):
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name))
+        status = path.getFileSystem(conf).getFileStatus(path)
+        found.append((name, status.getLen(), status.getModificationTime()))
+    return tuple(found)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
