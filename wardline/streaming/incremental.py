@@ -37,13 +37,22 @@ def bucket_of(col: str, buckets: int = BUCKETS) -> F.Column:
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    """Replace the partitions of the table at ``path`` that ``df`` has rows for.
+
+    Rows of a partition are brought together first. Otherwise every task would add a small
+    file to every partition, and each later update would have to read them all.
+    """
+    conf = df.sparkSession.conf
+    # A stream's session plans without adaptive execution, which would ignore the hint.
+    wanted = {"spark.sql.sources.partitionOverwriteMode": "dynamic", "spark.sql.adaptive.enabled": "true"}
+    previous = {key: conf.get(key) for key in wanted}
+    for key, value in wanted.items():
+        conf.set(key, value)
     try:
-        df.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+        df.hint("rebalance", *partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
     finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        for key, value in previous.items():
+            conf.set(key, value)
 
 
 def store_encounters(batch: DataFrame, store_path: str, batch_id: int, buckets: int = BUCKETS) -> None:

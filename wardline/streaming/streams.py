@@ -84,7 +84,8 @@ def start_child_counts_stream(
     )
 
     def apply(updated: DataFrame, batch_id: int) -> None:
-        fresh = updated.withColumn(inc.BUCKET_COL, inc.bucket_of("encounter_id", buckets))
+        # Read three times below; computing it anew would update the state each time.
+        fresh = updated.withColumn(inc.BUCKET_COL, inc.bucket_of("encounter_id", buckets)).persist()
         touched = fresh.select(inc.BUCKET_COL).distinct()
         try:
             current = spark.read.parquet(table_path)
@@ -97,6 +98,7 @@ def start_child_counts_stream(
                 raise
             merged = fresh
         inc._overwrite_partitions(merged.checkpoint(), table_path, [inc.BUCKET_COL])
+        fresh.unpersist()
 
     return counts.writeStream.outputMode("update").foreachBatch(apply).option(
         "checkpointLocation", checkpoint_path
