@@ -105,3 +105,18 @@ def test_a_rewritten_file_is_another_version(spark):
         (name,) = spark.read.parquet(path).inputFiles()
         seen.add(models._versions(spark, [name])[0][1])
     assert len(seen) == 2
+
+
+def test_only_the_splits_of_spread_rows_reach_the_driver(spark):
+    rng = np.random.default_rng(6)
+    cuts = [np.arange(1.0, 200.0), np.array([0.5])]
+    y = rng.integers(0, 2, 900).astype(float)
+    x = np.column_stack([rng.integers(0, 200, 900) + 20 * y, rng.integers(0, 2, 900)]).tolist()
+    data = spark.createDataFrame(list(zip(x, y.tolist(), [1.0] * 900)), "features array<double>, label double, weight double")
+    blocks = boosting._binned(data.repartition(3), cuts)
+    spread, alone = boosting._SpreadRows(blocks.rdd, cuts), boosting._TaskRows(blocks.collect())
+    spread.advance([])
+    shape = np.full(4, -1), np.zeros(4, dtype=np.int64), np.array([-1, 0, -1, -1])
+    found = spread.splits(shape, 1.0, 1.0)
+    assert [len(split) for split in found] == [7]
+    np.testing.assert_allclose(found, alone.splits(shape, 1.0, 1.0), atol=1e-9)

@@ -6,8 +6,8 @@ worth ``-rate * G / (H + l2)``, and a split gains what ``G ** 2 / (H + l2)`` of
 exceeds that of the node.
 
 Features are cut into at most 256 bins once. Tasks hold blocks of binned rows with their margins
-and send back ``G`` and ``H`` per node, feature and bin, so one job finds the splits of a whole
-tree level, and what reaches the driver depends on the features and the depth, not on the rows.
+and sum ``G`` and ``H`` per node, feature and bin. The sums of a node meet in one task, which
+picks its split. So one job finds the splits of a whole tree level, and only these reach the driver.
 This loop works on cached blocks of arrays, not on a DataFrame: planning a query for each of over
 a thousand short jobs would take longer than the jobs. Where so few rows are left to learn from
 that one task holds them all, that task runs the same loop by itself, in a single job.
@@ -186,6 +186,20 @@ def _histograms(block: tuple, position: np.ndarray, last: np.ndarray, slot: np.n
     return out
 
 
+def _best_split(sums: np.ndarray, l2: float, least_cover: float) -> tuple:
+    """``G`` and ``H`` of a node, then its best split: gain, feature, bin, ``G`` and ``H`` of the left child.
+
+    ``sums`` holds ``G`` and ``H`` per feature and bin.
+    """
+    left_g, left_h = sums.cumsum(axis=2)
+    all_g, all_h = left_g[:, -1:], left_h[:, -1:]
+    right_g, right_h = all_g - left_g, all_h - left_h
+    gain = left_g**2 / (left_h + l2) + right_g**2 / (right_h + l2) - all_g**2 / (all_h + l2)
+    gain[(left_h < least_cover) | (right_h < least_cover)] = -np.inf
+    k, b = np.unravel_index(np.argmax(gain), gain.shape)
+    return all_g[0, 0], all_h[0, 0], gain[k, b], k, b, left_g[k, b], left_h[k, b]
+
+
 def _block(row, forest: list[tuple]) -> tuple:
     """A stored block as arrays, with the margins that the trees in ``forest`` give."""
     label = np.frombuffer(row.label)
@@ -203,8 +217,10 @@ def _add(block: tuple, forest: list[tuple]) -> tuple:
 class _SpreadRows:
     """Blocks of rows cached by Spark's executors."""
 
-    def __init__(self, blocks: RDD):
+    def __init__(self, blocks: RDD, cuts: list[np.ndarray]):
         self.blocks, self.current, self.old = blocks, None, None
+        # Most features have few bins; only these are sent on.
+        self.used = np.arange(BINS) <= np.array([[len(cut)] for cut in cuts])
 
     def advance(self, forest: list[tuple]) -> None:
         """Bring the margins up to the last tree of ``forest``, when they are next read."""
@@ -214,12 +230,23 @@ class _SpreadRows:
             following = self.current.map(lambda block, forest=forest[-1:]: _add(block, forest))
         self.old, self.current = self.current, following.persist()
 
-    def histograms(self, *shape: np.ndarray) -> np.ndarray:
-        sums = self.current.map(lambda block: _histograms(block, *shape)).treeReduce(np.add)
+    def splits(self, shape: tuple[np.ndarray, ...], l2: float, least_cover: float) -> list[tuple]:
+        used = self.used
+
+        def sums(block: tuple) -> Iterator[tuple[int, np.ndarray]]:
+            return enumerate(_histograms(block, *shape).swapaxes(0, 1)[:, :, used])
+
+        def best(sums: np.ndarray) -> tuple:
+            full = np.zeros((2, *used.shape))
+            full[:, used] = sums
+            return _best_split(full, l2, least_cover)
+
+        nodes = int(shape[-1].max()) + 1
+        found = self.current.flatMap(sums).reduceByKey(np.add, nodes).mapValues(best).collectAsMap()
         if self.old is not None:
             self.old.unpersist()
             self.old = None
-        return sums
+        return [found[i] for i in range(nodes)]
 
 
 class _TaskRows:
@@ -232,8 +259,8 @@ class _TaskRows:
     def advance(self, forest: list[tuple]) -> None:
         self.current = _add(self.current, forest[-1:])
 
-    def histograms(self, *shape: np.ndarray) -> np.ndarray:
-        return _histograms(self.current, *shape)
+    def splits(self, shape: tuple[np.ndarray, ...], l2: float, least_cover: float) -> list[tuple]:
+        return [_best_split(sums, l2, least_cover) for sums in _histograms(self.current, *shape).swapaxes(0, 1)]
 
 
 def _boost(
@@ -258,22 +285,16 @@ def _boost(
         for _ in range(depth):
             slot = np.full(len(position), -1)
             slot[level] = np.arange(len(level))
-            g, h = rows.histograms(position.copy(), last.copy(), slot)
-            left_g, left_h = g.cumsum(axis=2), h.cumsum(axis=2)
-            all_g, all_h = left_g[:, :, -1:], left_h[:, :, -1:]
-            right_g, right_h = all_g - left_g, all_h - left_h
-            gain = left_g**2 / (left_h + l2) + right_g**2 / (right_h + l2) - all_g**2 / (all_h + l2)
-            gain[(left_h < least_cover) | (right_h < least_cover)] = -np.inf
             below = []
-            for i, node in enumerate(level):
-                sums[node] = all_g[i, 0, 0], all_h[i, 0, 0]
-                k, b = np.unravel_index(np.argmax(gain[i]), gain[i].shape)
-                if gain[i, k, b] > least_gain:
+            found = rows.splits((position.copy(), last.copy(), slot), l2, least_cover)
+            for node, (all_g, all_h, gain, k, b, left_g, left_h) in zip(level, found):
+                sums[node] = all_g, all_h
+                if gain > least_gain:
                     # Values from cut b on have a bin above b.
                     position[node], last[node] = k, b + 1
-                    nodes.append((tree, node, int(k), float(cuts[k][b]), float(gain[i, k, b]), float(sums[node][1]), None))
-                    sums[2 * node] = left_g[i, k, b], left_h[i, k, b]
-                    sums[2 * node + 1] = right_g[i, k, b], right_h[i, k, b]
+                    nodes.append((tree, node, int(k), float(cuts[k][b]), float(gain), float(all_h), None))
+                    sums[2 * node] = left_g, left_h
+                    sums[2 * node + 1] = all_g - left_g, all_h - left_h
                     below += [2 * node, 2 * node + 1]
             level = below
             if not level:
@@ -312,7 +333,7 @@ def fit_trees(
     options = cuts, trees, depth, rate, l2, least_cover, least_gain
     if size.n <= TASK_ROWS:
         return BoostedTreesModel(blocks.mapPartitions(lambda part: _boost(_TaskRows(part), *options)).collect())
-    rows = _SpreadRows(blocks)
+    rows = _SpreadRows(blocks, cuts)
     nodes = _boost(rows, *options)
     rows.current.unpersist()
     return BoostedTreesModel(nodes)
