@@ -6,8 +6,12 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from conftest import data_dir
 
+from wardline.operators.cohort import clinical_counts
+from wardline.plans.dataset import readmission_dataset
 from wardline.session import run_dir
+from wardline.sources.raw import read_raw_tables
 from wardline.streaming import incremental, streams
 
 
@@ -45,3 +49,11 @@ def test_an_update_adds_one_file_per_partition(spark, adaptive):
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert list(_files(path).values()) == [1] * 4
     assert spark.read.parquet(path).count() == 400
+
+
+def test_counts_in_place_of_the_child_tables(spark):
+    tables = read_raw_tables(spark, data_dir("sf0.001"))
+    counts = clinical_counts({t: tables[t] for t in ("conditions", "medications", "procedures")})
+    counted = {"patients": tables["patients"], "encounters": tables["encounters"], "clinical_counts": counts}
+    got, want = (sorted(map(str, readmission_dataset(t).collect())) for t in (counted, tables))
+    assert got == want and got

@@ -89,7 +89,7 @@ def upsert_patients(
     """Recompute the dataset rows of ``affected`` patients and rewrite their buckets.
 
     ``encounters`` holds every encounter received so far (typed raw columns);
-    ``static`` the patients and child tables; ``affected`` a ``patient_id``
+    ``static`` the patients and child tables (or their counts); ``affected`` a ``patient_id``
     column. Rows of other patients in the same buckets are kept as they are.
     """
     shared_dir(spark)
@@ -131,7 +131,9 @@ def merge_encounters(
     """
     store_encounters(new_batch, store_path, batch_id, buckets)
     store = read_store(spark, store_path)
-    newest = store.groupBy("Id").agg(F.max(BATCH_COL).alias("__newest"))
+    # Few encounters come again, so that only their ids have to meet the store's rows.
+    newest = store.groupBy("Id").agg(F.min(BATCH_COL).alias("__oldest"), F.max(BATCH_COL).alias("__newest"))
+    newest = newest.where("__oldest < __newest").drop("__oldest")
     history = store.join(newest, "Id", "left").where(F.col("__newest").isNull() | (F.col(BATCH_COL) == F.col("__newest")))
     history = history.drop(BUCKET_COL, BATCH_COL, "__newest")
     before = store.join(new_batch.select("Id").distinct(), "Id", "left_semi").select("PATIENT")

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardline.operators.cohort import CHILD_COUNTS
+from wardline.operators.cohort import CHILD_COUNTS, clinical_counts
 from wardline.plans.summaries import cohort_summary
 from wardline.schema import RAW_COLUMNS
+from wardline.session import written
 from wardline.sources.raw import select_typed
 from wardline.streaming import incremental as inc
 
@@ -44,10 +45,13 @@ def start_dataset_stream(
 
     Each micro-batch is stored, its patients are recomputed from their full
     history and their buckets rewritten; late rows therefore revise labels and
-    prior counts of rows written earlier. With ``kpi_path`` the admissions,
+    prior counts of rows written earlier. The child tables in ``static`` are
+    counted once, when the stream starts. With ``kpi_path`` the admissions,
     patients, readmissions and readmission rate of the whole table are
     rewritten after each batch.
     """
+    counts = written(clinical_counts({t: static[t] for t in CHILD_COUNTS}), "clinical-counts")
+    static = {"patients": static["patients"], "clinical_counts": counts}
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         inc.merge_encounters(spark, table_path, store_path, batch, static, batch_id, buckets)
