@@ -120,3 +120,27 @@ def test_only_the_splits_of_spread_rows_reach_the_driver(spark):
     found = spread.splits(shape, 1.0, 1.0)
     assert [len(split) for split in found] == [7]
     np.testing.assert_allclose(found, alone.splits(shape, 1.0, 1.0), atol=1e-9)
+
+
+def test_one_task_picks_all_splits_of_a_level(spark):
+    rng = np.random.default_rng(8)
+    x = rng.integers(0, 50, (600, 2)).astype(float)
+    y = (x.sum(axis=1) > 50).astype(float)
+    data = spark.createDataFrame(list(zip(x.tolist(), y.tolist(), [1.0] * 600)), "features array<double>, label double, weight double")
+    cuts = [np.arange(0.5, 49.0)] * 2
+    spread = boosting._SpreadRows(boosting._binned(data.repartition(3), cuts).rdd.coalesce(3), cuts)
+    spread.advance([])
+    position, slot = np.full(8, -1), np.full(8, -1)
+    position[1], slot[2:4] = 0, [0, 1]
+    last = np.where(position == 0, 25, 0)
+    context = spark.sparkContext
+    context.setJobGroup("level of two nodes", "splits")
+    try:
+        found = spread.splits((position, last, slot), 1.0, 1.0)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(found) == 2
+    tracker = context.statusTracker()
+    (job,) = tracker.getJobIdsForGroup("level of two nodes")
+    last_stage = max(tracker.getJobInfo(job).stageIds)
+    assert tracker.getStageInfo(last_stage).numTasks == 1

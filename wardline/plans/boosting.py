@@ -6,8 +6,8 @@ worth ``-rate * G / (H + l2)``, and a split gains what ``G ** 2 / (H + l2)`` of
 exceeds that of the node.
 
 Features are cut into at most 256 bins once. Tasks hold blocks of binned rows with their margins
-and sum ``G`` and ``H`` per node, feature and bin. The sums of a node meet in one task, which
-picks its split. So one job finds the splits of a whole tree level, and only these reach the driver.
+and sum ``G`` and ``H`` per node, feature and bin. The sums of a level meet in one task, which
+picks its splits. So one job finds the splits of a whole tree level, and only these reach the driver.
 This loop works on cached blocks of arrays, not on a DataFrame: planning a query for each of over
 a thousand short jobs would take longer than the jobs. Where so few rows are left to learn from
 that one task holds them all, that task runs the same loop by itself, in a single job.
@@ -241,12 +241,13 @@ class _SpreadRows:
             full[:, used] = sums
             return _best_split(full, l2, least_cover)
 
-        nodes = int(shape[-1].max()) + 1
-        found = self.current.flatMap(sums).reduceByKey(np.add, nodes).mapValues(best).collectAsMap()
+        # A level's sums are few, so one task picks all its splits. Each further task would cost more
+        # than it saves, and report to the driver for every level of every tree.
+        found = self.current.flatMap(sums).reduceByKey(np.add, 1).mapValues(best).collectAsMap()
         if self.old is not None:
             self.old.unpersist()
             self.old = None
-        return [found[i] for i in range(nodes)]
+        return [found[i] for i in range(len(found))]
 
 
 class _TaskRows:
