@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from conftest import data_dir
+from pyspark.sql import functions as F
 
 from wardline.operators.cohort import clinical_counts
 from wardline.plans.dataset import readmission_dataset
@@ -57,3 +58,26 @@ def test_counts_in_place_of_the_child_tables(spark):
     counted = {"patients": tables["patients"], "encounters": tables["encounters"], "clinical_counts": counts}
     got, want = (sorted(map(str, readmission_dataset(t).collect())) for t in (counted, tables))
     assert got == want and got
+
+
+def test_a_merged_batch_is_read_once(spark):
+    tables = read_raw_tables(spark, data_dir("sf0.001"))
+    encounters = tables["encounters"]
+    first, other = [r.PATIENT for r in encounters.select("PATIENT").distinct().orderBy("PATIENT").limit(2).collect()]
+    # The second batch delivers the first patient's encounters again, as another patient's.
+    moved = encounters.where(F.col("PATIENT") == first).withColumn("PATIENT", F.lit(other))
+    rows = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        rows.add(1)
+        return True
+
+    root = run_dir(spark, "merge-test")
+    table, store = f"{root}/table", f"{root}/store"
+    for number, batch in enumerate((encounters, moved)):
+        incremental.merge_encounters(spark, table, store, batch.where(counted("Id")), tables, number, buckets=2)
+    assert rows.value == encounters.count() + moved.count()
+    newest = encounters.where(F.col("PATIENT") != first).unionByName(moved)
+    want = readmission_dataset({**tables, "encounters": newest}).collect()
+    assert sorted(map(str, incremental.read_dataset_table(spark, table).collect())) == sorted(map(str, want))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from wardline.plans.dataset import readmission_dataset
 from wardline.schema import DATASET_COLUMNS, RAW_COLUMNS
-from wardline.session import shared_dir
+from wardline.session import shared_dir, written
 
 BUCKETS = 64
 BUCKET_COL = "patient_bucket"
@@ -93,7 +93,7 @@ def upsert_patients(
     column. Rows of other patients in the same buckets are kept as they are.
     """
     shared_dir(spark)
-    patients = affected.select(F.col("patient_id").alias("__p")).distinct()
+    patients = written(affected.select(F.col("patient_id").alias("__p")).distinct(), "affected-patients")
     history = encounters.join(patients, encounters["PATIENT"] == patients["__p"], "left_semi")
     tables = dict(static)
     tables["encounters"] = history
@@ -133,9 +133,11 @@ def merge_encounters(
     store = read_store(spark, store_path)
     # Few encounters come again, so that only their ids have to meet the store's rows.
     newest = store.groupBy("Id").agg(F.min(BATCH_COL).alias("__oldest"), F.max(BATCH_COL).alias("__newest"))
-    newest = newest.where("__oldest < __newest").drop("__oldest")
+    newest = written(newest.where("__oldest < __newest").drop("__oldest"), "repeated-encounters")
     history = store.join(newest, "Id", "left").where(F.col("__newest").isNull() | (F.col(BATCH_COL) == F.col("__newest")))
     history = history.drop(BUCKET_COL, BATCH_COL, "__newest")
-    before = store.join(new_batch.select("Id").distinct(), "Id", "left_semi").select("PATIENT")
-    affected = new_batch.select("PATIENT").union(before).withColumnRenamed("PATIENT", "patient_id")
+    batch = store.where(F.col(BATCH_COL) == batch_id)
+    again = newest.join(batch, "Id", "left_semi")
+    before = store.join(again, "Id", "left_semi").select("PATIENT")
+    affected = batch.select("PATIENT").union(before).withColumnRenamed("PATIENT", "patient_id")
     upsert_patients(spark, table_path, history, static, affected, buckets)
